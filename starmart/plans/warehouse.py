@@ -19,6 +19,8 @@ known-for groups after it.
 from __future__ import annotations
 
 import functools
+import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,8 @@ from starmart.functions.buckets import bucketize
 from starmart.functions.numeric import half_even_ratio, rint_round, tenths
 from starmart.operators.modeling import bridge_weights, explode_json_list, explode_list, value_dimension
 from starmart.operators.ranking import dense_group_key, dense_rank_keys
-from starmart.sources.catalog import RawTables
+from starmart.session import work_root
+from starmart.sources.catalog import RawTables, table_path
 
 # Build order: every table only depends on tables before it.
 WAREHOUSE_TABLES = [
@@ -60,30 +63,72 @@ def _table(fn):
 
     @functools.wraps(fn)
     def getter(self):
-        if name not in self._tables:
-            self._tables[name] = fn(self)
-        return self._tables[name]
+        return self.derived(name, lambda: fn(self))
 
     return property(getter)
 
 
+def _root_signature(root: str) -> tuple:
+    """Sizes and modification times of the files under a local root; empty elsewhere."""
+    if "://" in root and not root.startswith("file:"):
+        return ()
+    local = root[len("file:"):] if root.startswith("file:") else root
+    entries = []
+    for dirpath, _, files in os.walk(local):
+        for f in sorted(files):
+            st = os.stat(os.path.join(dirpath, f))
+            entries.append((os.path.relpath(os.path.join(dirpath, f), local), st.st_size, int(st.st_mtime)))
+    return tuple(sorted(entries))
+
+
+_SHARED: dict[tuple, "Warehouse"] = {}
+
+
 class Warehouse:
     """Lazy star-schema tables over one set of raw tables."""
 
     def __init__(self, raw: RawTables, scope: SeriesScope = SeriesScope(),
-                 first_year: int = 1900, last_year: int = 2030, runtime_from_all_titles: bool = True):
+                 first_year: int = 1900, last_year: int = 2030, runtime_from_all_titles: bool = True,
+                 store: str | None = None):
         self.raw = raw
         self.spark: SparkSession = raw.spark
         self.scope = scope
         self.first_year = first_year
         self.last_year = last_year
         self.runtime_from_all_titles = runtime_from_all_titles
+        self.store = store
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def from_root(cls, spark: SparkSession, root: str, **kwargs) -> "Warehouse":
+        """A purely lazy warehouse: every query plans from the raw tables."""
         return cls(RawTables(spark, root), **kwargs)
 
+    @classmethod
+    def shared(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The session's materialized warehouse over ``root``.
+
+        Tables are written as Parquet under the checkpoint folder the first time
+        they are needed and read back afterwards, so analyses share one build
+        of each table. A change to the files under a local root starts a new
+        build.
+        """
+        key = (spark.sparkContext.applicationId, root.rstrip("/"), _root_signature(root))
+        if key not in _SHARED:
+            _SHARED[key] = cls(RawTables(spark, root), store=work_root(spark, "warehouse"))
+        return _SHARED[key]
+
+    def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Memoize a table or intermediate result; with a store, write it and read it back."""
+        if name not in self._tables:
+            df = build()
+            if self.store is not None:
+                path = table_path(self.store, name, "{name}")
+                df.write.mode("overwrite").parquet(path)
+                df = self.spark.read.parquet(path)
+            self._tables[name] = df
+        return self._tables[name]
+
     def table(self, name: str) -> DataFrame:
         if name not in WAREHOUSE_TABLES:
             raise KeyError(name)
@@ -315,7 +360,7 @@ class Warehouse:
 
 def warehouse_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One warehouse table built from the raw tables under ``root``."""
-    return Warehouse.from_root(spark, root).table(name)
+    return Warehouse.shared(spark, root).table(name)
 
 
 def dim_filter(spark: SparkSession, root: str) -> DataFrame:
