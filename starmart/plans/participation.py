@@ -314,31 +314,31 @@ def genre_diversity_query(spark: SparkSession, root: str, n: int = 20) -> DataFr
     return genre_diversity(wh.fact_participations, wh.bridge_genres, wh.dim_person, n)
 
 
-def _dated(wh: Warehouse) -> DataFrame:
+def dated_participations(wh: Warehouse) -> DataFrame:
     return wh.derived("fact_dated", lambda: dated_fact(wh.fact_participations, wh.dim_title))
 
 
 def decade_activity_query(spark: SparkSession, root: str) -> DataFrame:
-    return decade_activity(_dated(_wh(spark, root)))
+    return decade_activity(dated_participations(_wh(spark, root)))
 
 
 def new_entrants_by_decade(spark: SparkSession, root: str) -> DataFrame:
-    return new_entrants(_dated(_wh(spark, root)))
+    return new_entrants(dated_participations(_wh(spark, root)))
 
 
 def career_peak_query(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return career_peak(_dated(wh), wh.dim_person)
+    return career_peak(dated_participations(wh), wh.dim_person)
 
 
 def career_distributions_query(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return career_distributions(career_peak(_dated(wh), wh.dim_person))
+    return career_distributions(career_peak(dated_participations(wh), wh.dim_person))
 
 
 def career_summary_query(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return career_summary(career_peak(_dated(wh), wh.dim_person))
+    return career_summary(career_peak(dated_participations(wh), wh.dim_person))
 
 
 def genre_specialization_query(spark: SparkSession, root: str) -> DataFrame:
@@ -372,8 +372,8 @@ def genre_herfindahl_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def titles_per_active_year_query(spark: SparkSession, root: str) -> DataFrame:
-    return titles_per_active_year(_dated(_wh(spark, root)))
+    return titles_per_active_year(dated_participations(_wh(spark, root)))
 
 
 def participants_vs_series_query(spark: SparkSession, root: str) -> DataFrame:
-    return participants_vs_series(_dated(_wh(spark, root)))
+    return participants_vs_series(dated_participations(_wh(spark, root)))
