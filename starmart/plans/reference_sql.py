@@ -36,6 +36,8 @@ ORDER = [
     "null_key_audit", "duplicate_key_audit", "foreign_key_orphans", "constraint_violations", "validation_summary",
     "ratings_merge_upsert", "cascade_title_redirects", "feed_latest", "rating_feed_latest_stream",
     "monthly_vote_growth", "approx_feed_distinct_titles", "approx_decade_participants",
+    "ingest_raw_dumps", "build_warehouse", "publish_warehouse", "warehouse_row_counts",
+    "export_collaboration_reports", "tsv_dump_roundtrip",
 ]
 
 
