@@ -37,7 +37,7 @@ ORDER = [
     "ratings_merge_upsert", "cascade_title_redirects", "feed_latest", "rating_feed_latest_stream",
     "monthly_vote_growth", "approx_feed_distinct_titles", "approx_decade_participants",
     "ingest_raw_dumps", "build_warehouse", "publish_warehouse", "warehouse_row_counts",
-    "export_collaboration_reports", "tsv_dump_roundtrip",
+    "export_collaboration_reports", "tsv_dump_roundtrip", "collaboration_components",
 ]
 
 
