@@ -72,7 +72,8 @@ def bfs_hops(members: DataFrame, node: str, group: str, source: DataFrame, max_h
 
 
 def membership_pagerank(members: DataFrame, node: str, group: str, damping: float = 0.85,
-                        rel_tol: float = 1e-5, max_iter: int = 500, check_every: int = 5) -> DataFrame:
+                        rel_tol: float = 1e-5, max_iter: int = 500, check_every: int = 6,
+                        steps_per_checkpoint: int = 1) -> DataFrame:
     """Weighted PageRank of the co-membership graph, without listing its edges.
 
     The edge weight w(u, v) is the number of groups u and v share. With
@@ -85,9 +86,9 @@ def membership_pagerank(members: DataFrame, node: str, group: str, damping: floa
     error by about d / (1 - d) * rel_tol.
 
     The membership rows are kept in two copies, hash-partitioned by node and by
-    group, so each step shuffles only the two partial aggregates. Every step is
-    checkpointed: a step reads its input twice, so chaining steps lazily would
-    double the plan with each one.
+    group, so each step shuffles only the two partial aggregates. A step reads
+    its input twice, so a lazy chain of steps doubles its plan with each one;
+    the iterate is checkpointed every ``steps_per_checkpoint`` steps.
     """
     spark = members.sparkSession
     ensure_checkpoint_dir(spark)
@@ -113,7 +114,9 @@ def membership_pagerank(members: DataFrame, node: str, group: str, damping: floa
                         .alias("r")))
 
     for done in range(1, max_iter + 1):
-        previous, rank = rank, step(rank).checkpoint(eager=True)
+        previous, rank = rank, step(rank)
+        if done % steps_per_checkpoint == 0 or done == max_iter:
+            rank = rank.checkpoint(eager=True)
         if done % check_every and done < max_iter:
             continue
         delta = (rank.join(previous.select("n", F.col("r").alias("r0")), "n")
