@@ -20,16 +20,17 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    """One comparable form per value: NULLs as None, integral numbers as int, floats to 9 digits."""
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
-    if isinstance(v, float):
-        return float(f"{v:.9g}")
-    if hasattr(v, "to_pydatetime"):
+    if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         v = v.replace(tzinfo=None)
-    if hasattr(v, "item"):
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         v = v.item()
+    if isinstance(v, float):
+        return int(v) if v.is_integer() else float(f"{v:.9g}")
     return v
 
 
