@@ -138,6 +138,37 @@ def engagement_trend(seasons: DataFrame, dim_time: DataFrame) -> DataFrame:
         "year", "decade", "tv_era", "total_votes", "mean_rating", "seasons", "series")
 
 
+def engagement_by_era(seasons: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Total votes and mean season rating per television era and per coarse period of premiere."""
+    rows = seasons.join(dim_time.select("sk_time", "tv_era", "period"), "sk_time")
+
+    def per(level: str) -> DataFrame:
+        return rows.groupBy(F.col(level).alias("label")).agg(
+            F.sum("total_votes").cast("long").alias("total_votes"), exact_mean("avg_rating").alias("mean_rating"),
+            F.count(F.lit(1)).alias("seasons"), F.countDistinct("sk_title").alias("series")).select(
+            F.lit(level).alias("grouping"), "label", "total_votes", "mean_rating", "seasons", "series")
+
+    return per("tv_era").unionByName(per("period"))
+
+
+def profession_weighted_votes(fact_ratings: DataFrame, bridge_profession_group: DataFrame,
+                              dim_profession: DataFrame) -> DataFrame:
+    """Votes of each episode credit split over the person's professions by bridge weight.
+
+    Credits of people without bridge rows drop out; the allocated totals add up
+    to the votes of the credits that remain.
+    """
+    bridge = bridge_profession_group.select("sk_person", F.col("sk_profession").alias("bridge_profession"),
+                                            "weight_factor_prf")
+    allocated = weighted_allocation(fact_ratings.select("sk_person", "num_votes"), bridge, "sk_person",
+                                    "num_votes", "weight_factor_prf", ["bridge_profession"], "allocated_votes")
+    people = (fact_ratings.select("sk_person").join(bridge, "sk_person")
+              .groupBy("bridge_profession").agg(F.countDistinct("sk_person").alias("people")))
+    names = dim_profession.select(F.col("sk_profession").alias("bridge_profession"), "profession_nm")
+    return (allocated.join(people, "bridge_profession").join(names, "bridge_profession")
+            .select("profession_nm", F.col("bridge_profession").alias("sk_profession"), "allocated_votes", "people"))
+
+
 def genre_ratings(fact_ratings: DataFrame, bridge_genres: DataFrame, dim_genres: DataFrame) -> DataFrame:
     rows = fact_ratings.join(_genre_names(bridge_genres, dim_genres), "sk_genre_group")
     base = rows.groupBy("genre_nm").agg(exact_mean("average_rating").alias("avg_rating"),
@@ -273,6 +304,16 @@ def engagement_trend_query(spark: SparkSession, root: str) -> DataFrame:
     return engagement_trend(seasons_of(wh), wh.dim_time)
 
 
+def engagement_by_era_query(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return engagement_by_era(seasons_of(wh), wh.dim_time)
+
+
+def profession_weighted_votes_query(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return profession_weighted_votes(wh.fact_ratings, wh.bridge_profession_group, wh.dim_profession)
+
+
 def genre_ratings_query(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return genre_ratings(wh.fact_ratings, wh.bridge_genres, wh.dim_genres)
