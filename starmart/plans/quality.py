@@ -108,6 +108,36 @@ def validation_summary(tables: Mapping[str, DataFrame], keys: Mapping[str, Seque
     return _union([validate_table(tables[name], name, k) for name, k in keys.items()])
 
 
+# Links of the three stars: (child table, child column, parent table, parent column).
+WAREHOUSE_FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
+    ("fact_participations", "sk_person", "dim_person", "sk_person"),
+    ("fact_participations", "sk_title", "dim_title", "sk_title"),
+    ("fact_participations", "sk_role", "dim_roles", "sk_role"),
+    ("fact_participations", "sk_genre_group", "bridge_genres", "sk_genre_group"),
+    ("fact_participations", "sk_profession_group", "bridge_profession_group", "sk_profession_group"),
+    ("fact_participations", "sk_kwn_title_group", "bridge_kwn_titles", "sk_kwn_title_group"),
+    ("dim_roles", "sk_person", "dim_person", "sk_person"),
+    ("dim_roles", "sk_title", "dim_title", "sk_title"),
+    ("dim_person", "sk_profession_group", "bridge_profession_group", "sk_profession_group"),
+    ("dim_title", "sk_genre_group", "bridge_genres", "sk_genre_group"),
+    ("bridge_profession_group", "sk_profession", "dim_profession", "sk_profession"),
+    ("bridge_genres", "sk_genre", "dim_genres", "sk_genre"),
+    ("bridge_genres", "sk_title", "dim_title", "sk_title"),
+    ("bridge_kwn_titles", "sk_title", "dim_title", "sk_title"),
+    ("bridge_kwn_titles", "sk_person", "dim_person", "sk_person"),
+    ("dim_episode", "sk_title", "dim_title", "sk_title"),
+    ("dim_season", "sk_title", "dim_title", "sk_title"),
+    ("fact_ratings", "sk_episode", "dim_episode", "sk_episode"),
+    ("fact_ratings", "sk_person", "dim_person", "sk_person"),
+    ("fact_ratings", "sk_profession", "dim_profession", "sk_profession"),
+    ("fact_ratings", "sk_genre_group", "bridge_genres", "sk_genre_group"),
+    ("fact_series_performance", "sk_title", "dim_title", "sk_title"),
+    ("fact_series_performance", "sk_season_id", "dim_season", "sk_season_id"),
+    ("fact_series_performance", "sk_time", "dim_time", "sk_time"),
+    ("fact_series_performance", "sk_genre", "dim_genres", "sk_genre"),
+]
+
+
 # -- queries over a raw root ---------------------------------------------------------
 
 
@@ -131,6 +161,14 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return _union([check_constraints(raw[t], raw_rules(t)) for t in CATALOGUE_TABLES])
 
 
+def warehouse_key_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Orphaned references along every link of the three stars (people without a
+    profession, for instance, are in the participation fact but not in dim_person)."""
+    wh = Warehouse.shared(spark, root)
+    return _union([foreign_key_orphans(wh.table(c), cc, wh.table(p), pc, c, p)
+                   for c, cc, p, pc in WAREHOUSE_FOREIGN_KEYS])
+
+
 def validation_summary_query(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse.shared(spark, root)
     return validation_summary({name: wh.table(name) for name in WAREHOUSE_KEYS})

@@ -56,14 +56,23 @@ def _genre_names(bridge_genres: DataFrame, dim_genres: DataFrame) -> DataFrame:
         "sk_genre_group", "genre_nm")
 
 
+def rating_measures(rated: DataFrame, by: list[str]) -> DataFrame:
+    """The three rating measures per group of ``by`` over episode credits.
+
+    avg_rating is the mean over credit rows (so weighted by crew size),
+    corrected_votes counts each episode's votes once, unique_episodes counts
+    distinct episodes; fact_rows is the number of credit rows.
+    """
+    base = rated.groupBy(*by).agg(exact_mean("average_rating").alias("avg_rating"),
+                                  F.countDistinct("sk_episode").alias("unique_episodes"),
+                                  F.count(F.lit(1)).alias("fact_rows"))
+    votes = sum_at_grain(rated, by, "sk_episode", "num_votes", "corrected_votes")
+    return base.join(votes, by).select(*by, "avg_rating", F.col("corrected_votes").cast("long"), "unique_episodes",
+                                       "fact_rows")
+
+
 def rating_measures_by_year(rated: DataFrame) -> DataFrame:
-    dated = rated.where(F.col("year").isNotNull())
-    base = dated.groupBy("year").agg(exact_mean("average_rating").alias("avg_rating"),
-                                     F.countDistinct("sk_episode").alias("unique_episodes"),
-                                     F.count(F.lit(1)).alias("fact_rows"))
-    votes = sum_at_grain(dated, ["year"], "sk_episode", "num_votes", "corrected_votes")
-    return base.join(votes, "year").select("year", "avg_rating", F.col("corrected_votes").cast("long"),
-                                           "unique_episodes", "fact_rows")
+    return rating_measures(rated.where(F.col("year").isNotNull()), ["year"])
 
 
 def rating_by_season(seasons: DataFrame, max_season: int = 20) -> DataFrame:
@@ -96,6 +105,15 @@ def _perf_by_genre_year(perf: DataFrame, dim_genres: DataFrame, dim_time: DataFr
             .join(dim_time.select("sk_time", "year"), "sk_time"))
 
 
+def genre_rating_pivot(matrix: DataFrame, genres: list[str] | None = None) -> DataFrame:
+    """``genre_rating_matrix`` in wide form: one row per year, one mean-rating column per genre.
+
+    Pass ``genres`` to fix the columns; otherwise Spark finds the distinct
+    genres first, a small vocabulary.
+    """
+    return matrix.groupBy("year").pivot("genre_nm", genres).agg(F.first("mean_rating"))
+
+
 def genre_rating_matrix(perf: DataFrame, dim_genres: DataFrame, dim_time: DataFrame) -> DataFrame:
     rows = _perf_by_genre_year(perf, dim_genres, dim_time)
     return rows.groupBy("genre_nm", "year").agg(exact_mean("avg_rating").alias("mean_rating"),

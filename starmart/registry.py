@@ -96,6 +96,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "foreign_key_orphans": q.foreign_key_audit,
     "constraint_violations": q.constraint_violations,
     "validation_summary": q.validation_summary_query,
+    "warehouse_key_orphans": q.warehouse_key_orphans,
     "ratings_merge_upsert": f.ratings_merge_upsert,
     "cascade_title_redirects": f.cascade_title_redirects,
     "approx_feed_distinct_titles": f.approx_feed_distinct_titles_query,

@@ -1,0 +1,22 @@
+"""Parquet layers: one folder per table under a root, written by overwriting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.sources.catalog import table_path
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored table ``<root>/<name>``."""
+    return spark.read.parquet(table_path(root, name, "{name}"))
+
+
+def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as ``<root>/<name>`` (Snappy Parquet), replacing what was there; returns the path."""
+    path = table_path(root, name, "{name}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
