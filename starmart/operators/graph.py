@@ -73,7 +73,7 @@ def bfs_hops(members: DataFrame, node: str, group: str, source: DataFrame, max_h
 
 def membership_pagerank(members: DataFrame, node: str, group: str, damping: float = 0.85,
                         rel_tol: float = 1e-5, max_iter: int = 500, check_every: int = 6,
-                        steps_per_checkpoint: int = 1) -> DataFrame:
+                        steps_per_checkpoint: int = 1, rows_per_partition: int = 1_000_000) -> DataFrame:
     """Weighted PageRank of the co-membership graph, without listing its edges.
 
     The edge weight w(u, v) is the number of groups u and v share. With
@@ -92,13 +92,16 @@ def membership_pagerank(members: DataFrame, node: str, group: str, damping: floa
     """
     spark = members.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     m = members.select(F.col(node).alias("n"), F.col(group).alias("g")).where(F.col("g").isNotNull()).distinct()
     sizes = m.groupBy("g").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
     m = m.join(sizes, "g")
-    weights = (m.groupBy("n").agg(F.sum(F.col("size") - 1).alias("w"), F.count(F.lit(1)).alias("k"))
-               .repartition(parts, "n").checkpoint(eager=True))
-    n_nodes = weights.count()
+    weights = m.groupBy("n").agg(F.sum(F.col("size") - 1).alias("w"), F.count(F.lit(1)).alias("k")).checkpoint(
+        eager=True)
+    stats = weights.agg(F.count(F.lit(1)), F.sum("k")).first()
+    n_nodes, n_members = stats[0], stats[1] or 0
+    # About rows_per_partition membership rows per partition, at most the session's shuffle width.
+    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_members // rows_per_partition)))
+    weights = weights.repartition(parts, "n").checkpoint(eager=True)
     by_node = m.select("n", "g").repartition(parts, "n").checkpoint(eager=True)
     by_group = m.select("g", "n").repartition(parts, "g").checkpoint(eager=True)
     tol = rel_tol * (1.0 - damping) / max(n_nodes, 1)
