@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.lists import json_string_list, split_list
@@ -32,9 +32,18 @@ def value_dimension(values: DataFrame, col: str, prefix: str, name_col: str, key
 
 
 def bridge_weights(df: DataFrame, owner: str | Sequence[str], out: str) -> DataFrame:
-    """Weight every row 1 / (rows of its owner), so each owner's weights sum to 1."""
+    """Weight every row 1 / (rows of its owner), so each owner's weights sum to 1.
+
+    The row counts come from a partial aggregation joined back on the owner, not
+    from a window, so an owner with very many rows is not gathered into one task.
+    NULL owners are counted as one owner, as a window would.
+    """
     owners = [owner] if isinstance(owner, str) else list(owner)
-    return df.withColumn(out, F.lit(1.0) / F.count(F.lit(1)).over(Window.partitionBy(*owners)))
+    keys = [f"_owner{i}" for i in range(len(owners))]
+    counts = (df.groupBy(*[F.col(o).alias(k) for o, k in zip(owners, keys)])
+              .agg((F.lit(1.0) / F.count(F.lit(1))).alias(out)))
+    cond = [F.col(o).eqNullSafe(F.col(k)) for o, k in zip(owners, keys)]
+    return df.join(counts, cond).drop(*keys)
 
 
 def explode_json_list(df: DataFrame, col: str, out: str | None = None, rank_col: str = "char_rank") -> DataFrame:
