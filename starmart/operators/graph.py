@@ -86,9 +86,13 @@ def membership_pagerank(members: DataFrame, node: str, group: str, damping: floa
     error by about d / (1 - d) * rel_tol.
 
     The membership rows are kept in two copies, hash-partitioned by node and by
-    group, so each step shuffles only the two partial aggregates. A step reads
-    its input twice, so a lazy chain of steps doubles its plan with each one;
-    the iterate is checkpointed every ``steps_per_checkpoint`` steps.
+    group, so each step shuffles only the two partial aggregates. A node or
+    group with more than ``rows_per_partition`` rows is split over several
+    partitions by a salt taken from the other end of its rows, and its value is
+    sent once to each of its salts, so a very large group or a very busy node
+    never lands in one task. A step reads its input twice, so a lazy chain of
+    steps doubles its plan with each one; the iterate is checkpointed every
+    ``steps_per_checkpoint`` steps.
     """
     spark = members.sparkSession
     ensure_checkpoint_dir(spark)
@@ -97,21 +101,40 @@ def membership_pagerank(members: DataFrame, node: str, group: str, damping: floa
     m = m.join(sizes, "g")
     weights = m.groupBy("n").agg(F.sum(F.col("size") - 1).alias("w"), F.count(F.lit(1)).alias("k")).checkpoint(
         eager=True)
-    stats = weights.agg(F.count(F.lit(1)), F.sum("k")).first()
-    n_nodes, n_members = stats[0], stats[1] or 0
+    stats = weights.agg(F.count(F.lit(1)), F.sum("k"), F.max("k")).first()
+    n_nodes, n_members, max_k = stats[0], stats[1] or 0, stats[2] or 0
+    max_size = sizes.agg(F.max("size")).first()[0] or 0
     # About rows_per_partition membership rows per partition, at most the session's shuffle width.
     parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_members // rows_per_partition)))
+
+    # Salts: ceil(rows / rows_per_partition) per node and per group, 1 unless the key is hot.
+    node_salts = weights.select("n", F.ceil(F.col("k") / rows_per_partition).cast("int").alias("ns"))
+    group_salts = sizes.select("g", F.ceil(F.col("size") / rows_per_partition).cast("int").alias("gs"))
+    hot_nodes, hot_groups = max_k > rows_per_partition, max_size > rows_per_partition
+    m = (m.join(node_salts, "n").join(group_salts, "g")
+         .select("n", "g", F.pmod(F.xxhash64("g"), F.col("ns")).cast("int").alias("ns"),
+                 F.pmod(F.xxhash64("n"), F.col("gs")).cast("int").alias("gs")))
+    node_keys, group_keys = (["n", "ns"] if hot_nodes else ["n"]), (["g", "gs"] if hot_groups else ["g"])
+    node_copies = (node_salts.select("n", F.explode(F.sequence(F.lit(0), F.col("ns") - 1)).alias("ns"))
+                   .checkpoint(eager=True) if hot_nodes else None)
+    group_copies = (group_salts.select("g", F.explode(F.sequence(F.lit(0), F.col("gs") - 1)).alias("gs"))
+                    .checkpoint(eager=True) if hot_groups else None)
+
     weights = weights.repartition(parts, "n").checkpoint(eager=True)
-    by_node = m.select("n", "g").repartition(parts, "n").checkpoint(eager=True)
-    by_group = m.select("g", "n").repartition(parts, "g").checkpoint(eager=True)
+    by_node = m.select(*node_keys, "g").repartition(parts, *node_keys).checkpoint(eager=True)
+    by_group = m.select(*group_keys, "n").repartition(parts, *group_keys).checkpoint(eager=True)
     tol = rel_tol * (1.0 - damping) / max(n_nodes, 1)
     base = (1.0 - damping) / max(n_nodes, 1)
     rank = weights.select("n", "w", "k", F.lit(1.0 / max(n_nodes, 1)).alias("r")).checkpoint(eager=True)
 
     def step(r: DataFrame) -> DataFrame:
         x = r.select("n", (F.col("r") / F.col("w")).alias("x"))
-        group_sum = by_node.join(x, "n").groupBy("g").agg(F.sum("x").alias("s"))
-        incoming = by_group.join(group_sum, "g").groupBy("n").agg(F.sum("s").alias("si"))
+        if node_copies is not None:
+            x = x.join(node_copies, "n")
+        group_sum = by_node.join(x, node_keys).groupBy("g").agg(F.sum("x").alias("s"))
+        if group_copies is not None:
+            group_sum = group_sum.join(group_copies, "g")
+        incoming = by_group.join(group_sum, group_keys).groupBy("n").agg(F.sum("s").alias("si"))
         return (r.join(incoming, "n")
                 .select("n", "w", "k", (F.lit(base) + F.lit(damping) * (F.col("si") - F.col("k") * F.col("r") / F.col("w")))
                         .alias("r")))

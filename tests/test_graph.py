@@ -66,6 +66,20 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[v] - r) / r < 1e-4
 
 
+def test_pagerank_splits_hot_nodes_and_groups(spark):
+    # Made-up hub: one group holds most members and one node belongs to most groups.
+    hub = [("big", f"m{i}") for i in range(12)] + [(f"h{i}", "m0") for i in range(6)] + \
+          [(f"h{i}", f"o{i}") for i in range(6)] + MEMBERS
+    df = spark.createDataFrame(hub, "g string, n string")
+    nodes, _, weight = brute(hub)
+    expected = pagerank_power(nodes, weight)
+    got = {r.n: r.pagerank for r in membership_pagerank(df, "n", "g", rows_per_partition=3).collect()}
+    assert set(got) == set(expected)
+    assert abs(sum(got.values()) - 1.0) < 1e-9
+    for v, r in expected.items():
+        assert abs(got[v] - r) / r < 1e-4
+
+
 @pytest.fixture(scope="module")
 def odd_members(spark, odd):
     from starmart.plans.warehouse import Warehouse
