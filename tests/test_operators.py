@@ -86,6 +86,17 @@ def test_bridge_weights_sum_to_one(spark):
     assert all(abs(s - 1.0) < 1e-12 for s in sums.values()) and len(sums) == 3
 
 
+def test_bridge_weights_keep_every_row_and_null_owners(spark):
+    rows = [("a", 1), ("a", 1), (None, 2), (None, 3), ("b", 4)]
+    df = spark.createDataFrame(rows, "o string, x int")
+    got = sorted((r.o or "", r.x, r.w) for r in bridge_weights(df, "o", "w").collect())
+    assert got == [("", 2, 0.5), ("", 3, 0.5), ("a", 1, 0.5), ("a", 1, 0.5), ("b", 4, 1.0)]
+    multi = bridge_weights(spark.createDataFrame([("a", "x", 1), ("a", "x", 2), ("a", "y", 3)],
+                                                 "o string, p string, v int"), ["o", "p"], "w")
+    assert sorted((r.v, r.w) for r in multi.collect()) == [(1, 0.5), (2, 0.5), (3, 1.0)]
+    assert multi.columns == ["o", "p", "v", "w"]
+
+
 def test_sum_at_grain_ignores_repeated_rows(spark):
     rows = [("y", "e1", 100), ("y", "e1", 100), ("y", "e2", 100), ("z", "e3", 7)]
     df = spark.createDataFrame(rows, "y string, e string, v long")
