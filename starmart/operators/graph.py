@@ -116,9 +116,9 @@ def membership_pagerank(members: DataFrame, node: str, group: str, damping: floa
                  F.pmod(F.xxhash64("n"), F.col("gs")).cast("int").alias("gs")))
     node_keys, group_keys = (["n", "ns"] if hot_nodes else ["n"]), (["g", "gs"] if hot_groups else ["g"])
     node_copies = (node_salts.select("n", F.explode(F.sequence(F.lit(0), F.col("ns") - 1)).alias("ns"))
-                   .checkpoint(eager=True) if hot_nodes else None)
+                   .repartition(parts, "n").checkpoint(eager=True) if hot_nodes else None)
     group_copies = (group_salts.select("g", F.explode(F.sequence(F.lit(0), F.col("gs") - 1)).alias("gs"))
-                    .checkpoint(eager=True) if hot_groups else None)
+                    .repartition(parts, "g").checkpoint(eager=True) if hot_groups else None)
 
     weights = weights.repartition(parts, "n").checkpoint(eager=True)
     by_node = m.select(*node_keys, "g").repartition(parts, *node_keys).checkpoint(eager=True)
