@@ -97,7 +97,8 @@ def membership_pagerank(members: DataFrame, node: str, group: str, damping: floa
     spark = members.sparkSession
     ensure_checkpoint_dir(spark)
     m = members.select(F.col(node).alias("n"), F.col(group).alias("g")).where(F.col("g").isNotNull()).distinct()
-    sizes = m.groupBy("g").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
+    sizes = (m.groupBy("g").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
+             .checkpoint(eager=True))
     m = m.join(sizes, "g")
     weights = m.groupBy("n").agg(F.sum(F.col("size") - 1).alias("w"), F.count(F.lit(1)).alias("k")).checkpoint(
         eager=True)
@@ -108,17 +109,22 @@ def membership_pagerank(members: DataFrame, node: str, group: str, damping: floa
     parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_members // rows_per_partition)))
 
     # Salts: ceil(rows / rows_per_partition) per node and per group, 1 unless the key is hot.
-    node_salts = weights.select("n", F.ceil(F.col("k") / rows_per_partition).cast("int").alias("ns"))
-    group_salts = sizes.select("g", F.ceil(F.col("size") / rows_per_partition).cast("int").alias("gs"))
     hot_nodes, hot_groups = max_k > rows_per_partition, max_size > rows_per_partition
-    m = (m.join(node_salts, "n").join(group_salts, "g")
-         .select("n", "g", F.pmod(F.xxhash64("g"), F.col("ns")).cast("int").alias("ns"),
-                 F.pmod(F.xxhash64("n"), F.col("gs")).cast("int").alias("gs")))
     node_keys, group_keys = (["n", "ns"] if hot_nodes else ["n"]), (["g", "gs"] if hot_groups else ["g"])
-    node_copies = (node_salts.select("n", F.explode(F.sequence(F.lit(0), F.col("ns") - 1)).alias("ns"))
-                   .repartition(parts, "n").checkpoint(eager=True) if hot_nodes else None)
-    group_copies = (group_salts.select("g", F.explode(F.sequence(F.lit(0), F.col("gs") - 1)).alias("gs"))
-                    .repartition(parts, "g").checkpoint(eager=True) if hot_groups else None)
+    node_copies = group_copies = None
+    if hot_nodes or hot_groups:
+        node_salts = weights.select("n", F.ceil(F.col("k") / rows_per_partition).cast("int").alias("ns"))
+        group_salts = sizes.select("g", F.ceil(F.col("size") / rows_per_partition).cast("int").alias("gs"))
+        m = (m.join(node_salts, "n").join(group_salts, "g")
+             .select("n", "g", F.pmod(F.xxhash64("g"), F.col("ns")).cast("int").alias("ns"),
+                     F.pmod(F.xxhash64("n"), F.col("gs")).cast("int").alias("gs"))
+             .checkpoint(eager=True))
+        if hot_nodes:
+            node_copies = (node_salts.select("n", F.explode(F.sequence(F.lit(0), F.col("ns") - 1)).alias("ns"))
+                           .repartition(parts, "n").checkpoint(eager=True))
+        if hot_groups:
+            group_copies = (group_salts.select("g", F.explode(F.sequence(F.lit(0), F.col("gs") - 1)).alias("gs"))
+                            .repartition(parts, "g").checkpoint(eager=True))
 
     weights = weights.repartition(parts, "n").checkpoint(eager=True)
     by_node = m.select(*node_keys, "g").repartition(parts, *node_keys).checkpoint(eager=True)
