@@ -68,6 +68,45 @@ def test_co_occurrence_equals_pair_loops(spark):
     assert got == dict(expected)
 
 
+def test_co_occurrence_with_a_hot_basket_split_by_skew_join(spark, capsys):
+    # One basket holds about a third of the rows; tiny skew thresholds make adaptive execution split it.
+    # Coalescing is off so the small map side keeps several tasks, the boundaries a skew split cuts along.
+    rng = random.Random(11)
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789"
+    rows = [("hot", f"p{i}" + "".join(rng.choice(letters) for _ in range(200))) for i in range(150)] + \
+           [(f"t{rng.randint(0, 60)}", f"p{rng.randint(0, 200)}") for _ in range(300)]
+    expected = Counter()
+    members = {}
+    for t, p in set(rows):
+        members.setdefault(t, set()).add(p)
+    for people in members.values():
+        for a, b in itertools.combinations(sorted(people), 2):
+            expected[(a, b)] += 1
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = spark.createDataFrame(rows, "t string, p string").repartition(8)
+        pairs = co_occurrence(df, "t", "p")
+        got = {(r.item1, r.item2): r.baskets for r in pairs.collect()}
+        capsys.readouterr()
+        pairs.explain()
+        plan = capsys.readouterr().out
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
+    assert got == dict(expected)
+
+
 def test_exact_percentiles_match_linear_interpolation(spark):
     rng = random.Random(11)
     rows = [(f"g{rng.randint(0, 3)}", rng.randint(1, 9)) for _ in range(500)] + [("single", 4)]
