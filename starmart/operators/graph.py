@@ -17,30 +17,32 @@ from pyspark.sql import functions as F
 from starmart.session import ensure_checkpoint_dir
 
 
-def connected_components(members: DataFrame, node: str, group: str, max_iter: int = 1000) -> DataFrame:
+def connected_components(members: DataFrame, node: str, group: str, max_rounds: int | None = None) -> DataFrame:
     """(node, component_id, component_size): component_id is the smallest node of the component.
 
     Min-label propagation through groups, with a shortcut step that replaces a
-    label by its own label, which collapses long chains quickly.
+    label by its own label, which collapses long chains quickly. Rounds go on
+    until no label changes; with ``max_rounds`` set, reaching it first raises,
+    so a returned result is always the complete one.
     """
     ensure_checkpoint_dir(members.sparkSession)
-    m = members.select(F.col(node).alias("n"), F.col(group).alias("g")).where(F.col("g").isNotNull()).distinct()
-    nodes = members.select(F.col(node).alias("n")).distinct()
-    labels = nodes.select("n", F.col("n").alias("label")).checkpoint(eager=True)
-    for _ in range(max_iter):
+    m = (members.select(F.col(node).alias("n"), F.col(group).alias("g")).where(F.col("g").isNotNull()).distinct()
+         .checkpoint(eager=True))
+    labels = members.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
+    rounds, changed = 0, True
+    while changed:
+        if max_rounds is not None and rounds == max_rounds:
+            raise RuntimeError(f"components still changed after {max_rounds} rounds")
+        rounds += 1
         group_min = m.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
         via_groups = m.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("nl"))
         step = (labels.join(via_groups, "n", "left")
-                .select("n", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        hop = step.select(F.col("n").alias("label"), F.col("label").alias("hop_label"))
-        shortcut = (step.join(hop, "label", "left")
-                    .select("n", F.least("label", F.coalesce("hop_label", "label")).alias("label")))
-        new_labels = shortcut.checkpoint(eager=True)
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "n")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
+                .select("n", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")))
+        hop = labels.select(F.col("n").alias("label"), F.col("label").alias("hop_label"))
+        new_labels = (step.join(hop, "label")
+                      .select("n", "old", F.least("label", "hop_label").alias("label")).checkpoint(eager=True))
+        changed = new_labels.where(F.col("label") != F.col("old")).limit(1).count() > 0
+        labels = new_labels.select("n", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(F.col("n").alias(node), F.col("label").alias("component_id"),
                                               "component_size")
@@ -53,7 +55,8 @@ def bfs_hops(members: DataFrame, node: str, group: str, source: DataFrame, max_h
     before and keeps only nodes not reached before.
     """
     ensure_checkpoint_dir(members.sparkSession)
-    m = members.select(F.col(node).alias("n"), F.col(group).alias("g")).where(F.col("g").isNotNull()).distinct()
+    m = (members.select(F.col(node).alias("n"), F.col(group).alias("g")).where(F.col("g").isNotNull()).distinct()
+         .checkpoint(eager=True))
     frontier = source.select(F.col(node).alias("n")).checkpoint(eager=True)
     reached = frontier.select("n", F.lit(0).alias("hops")).checkpoint(eager=True)
     used_groups = m.limit(0).select("g")
@@ -72,8 +75,8 @@ def bfs_hops(members: DataFrame, node: str, group: str, source: DataFrame, max_h
 
 
 def membership_pagerank(members: DataFrame, node: str, group: str, damping: float = 0.85,
-                        rel_tol: float = 1e-5, max_iter: int = 500, check_every: int = 6,
-                        steps_per_checkpoint: int = 1, rows_per_partition: int = 1_000_000) -> DataFrame:
+                        rel_tol: float = 5e-5, max_steps: int | None = None, check_every: int = 3,
+                        rows_per_partition: int = 1_000_000) -> DataFrame:
     """Weighted PageRank of the co-membership graph, without listing its edges.
 
     The edge weight w(u, v) is the number of groups u and v share. With
@@ -81,9 +84,10 @@ def membership_pagerank(members: DataFrame, node: str, group: str, damping: floa
     S(g) = sum of x over g's members, the update is
     r'(v) = (1 - d) / N + d * sum over v's groups of (S(g) - x(v)).
     Only nodes with at least one partner take part, so no node is dangling.
-    Iteration stops when the L1 change of one step is below ``rel_tol`` times
-    the smallest possible score (1 - d) / N, which bounds every node's relative
-    error by about d / (1 - d) * rel_tol.
+    A step contracts the largest difference in x by d, so iteration stops when
+    d / (1 - d) times the largest change of x is at most ``rel_tol`` times the
+    smallest x: then no node's relative error exceeds ``rel_tol``. With
+    ``max_steps`` set, reaching it before that raises.
 
     The membership rows are kept in two copies, hash-partitioned by node and by
     group, so each step shuffles only the two partial aggregates. A node or
@@ -91,8 +95,7 @@ def membership_pagerank(members: DataFrame, node: str, group: str, damping: floa
     partitions by a salt taken from the other end of its rows, and its value is
     sent once to each of its salts, so a very large group or a very busy node
     never lands in one task. A step reads its input twice, so a lazy chain of
-    steps doubles its plan with each one; the iterate is checkpointed every
-    ``steps_per_checkpoint`` steps.
+    steps would double its plan with each one; every iterate is checkpointed.
     """
     spark = members.sparkSession
     ensure_checkpoint_dir(spark)
@@ -105,8 +108,7 @@ def membership_pagerank(members: DataFrame, node: str, group: str, damping: floa
     stats = weights.agg(F.count(F.lit(1)), F.sum("k"), F.max("k")).first()
     n_nodes, n_members, max_k = stats[0], stats[1] or 0, stats[2] or 0
     max_size = sizes.agg(F.max("size")).first()[0] or 0
-    # About rows_per_partition membership rows per partition, at most the session's shuffle width.
-    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_members // rows_per_partition)))
+    parts = max(1, -(-n_members // rows_per_partition))
 
     # Salts: ceil(rows / rows_per_partition) per node and per group, 1 unless the key is hot.
     hot_nodes, hot_groups = max_k > rows_per_partition, max_size > rows_per_partition
@@ -129,7 +131,6 @@ def membership_pagerank(members: DataFrame, node: str, group: str, damping: floa
     weights = weights.repartition(parts, "n").checkpoint(eager=True)
     by_node = m.select(*node_keys, "g").repartition(parts, *node_keys).checkpoint(eager=True)
     by_group = m.select(*group_keys, "n").repartition(parts, *group_keys).checkpoint(eager=True)
-    tol = rel_tol * (1.0 - damping) / max(n_nodes, 1)
     base = (1.0 - damping) / max(n_nodes, 1)
     rank = weights.select("n", "w", "k", F.lit(1.0 / max(n_nodes, 1)).alias("r")).checkpoint(eager=True)
 
@@ -145,14 +146,15 @@ def membership_pagerank(members: DataFrame, node: str, group: str, damping: floa
                 .select("n", "w", "k", (F.lit(base) + F.lit(damping) * (F.col("si") - F.col("k") * F.col("r") / F.col("w")))
                         .alias("r")))
 
-    for done in range(1, max_iter + 1):
-        previous, rank = rank, step(rank)
-        if done % steps_per_checkpoint == 0 or done == max_iter:
-            rank = rank.checkpoint(eager=True)
-        if done % check_every and done < max_iter:
-            continue
-        delta = (rank.join(previous.select("n", F.col("r").alias("r0")), "n")
-                 .agg(F.sum(F.abs(F.col("r") - F.col("r0")))).first()[0])
-        if delta is None or delta < tol:
-            break
+    done, settled = 0, n_nodes == 0
+    while not settled:
+        if max_steps is not None and done == max_steps:
+            raise RuntimeError(f"PageRank had not settled after {max_steps} steps")
+        done += 1
+        previous, rank = rank, step(rank).checkpoint(eager=True)
+        if done % check_every == 0 or done == max_steps:
+            change, least = (rank.join(previous.select("n", F.col("r").alias("r0")), "n")
+                             .agg(F.max(F.abs(F.col("r") - F.col("r0")) / F.col("w")), F.min(F.col("r") / F.col("w")))
+                             .first())
+            settled = change * damping / (1.0 - damping) <= rel_tol * least
     return rank.select(F.col("n").alias(node), F.col("r").alias("pagerank"))

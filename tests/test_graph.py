@@ -42,6 +42,17 @@ def test_components_and_hops(spark):
     assert hops == {"a": 0, "b": 1, "c": 2, "d": 3}
 
 
+def test_a_long_chain_is_one_component_and_a_forced_limit_raises(spark):
+    chain = spark.createDataFrame([(f"g{i:02}", n) for i in range(40) for n in (f"p{i:02}", f"p{i + 1:02}")],
+                                  "g string, n string")
+    rows = connected_components(chain, "n", "g").collect()
+    assert {(r.component_id, r.component_size) for r in rows} == {("p00", 41)} and len(rows) == 41
+    with pytest.raises(RuntimeError):
+        connected_components(chain, "n", "g", max_rounds=2)
+    with pytest.raises(RuntimeError):
+        membership_pagerank(chain, "n", "g", max_steps=2)
+
+
 def pagerank_power(nodes, weight, d=0.85, steps=2000):
     linked = sorted({u for u, _ in weight})
     idx = {v: i for i, v in enumerate(linked)}
