@@ -96,13 +96,15 @@ def fit_neighbour_model(sample: DataFrame, dimensions: int = 32, neighbours: int
     return model
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame | None = None,
+                  sample_rows: int = 4000) -> DataFrame:
     """``docs`` with a column ``quality_score`` from 0 to 1, higher where quality label 1 is likelier.
 
-    ``labels`` has doc_id and quality; up to ``sample_rows`` of its rows, none of them held out, are learned
+    ``labels`` has doc_id and quality, and its texts are in ``labelled_docs`` or else in ``docs``; up to ``sample_rows`` of its rows, none of them held out, are learned
     from. NULL and empty texts get the share of label 1 among these rows, or 0.5 without any. Every row stays.
     """
-    model = docs.sparkSession.sparkContext.broadcast(fit_neighbour_model(training_sample(docs, labels, "quality", sample_rows)))
+    sample = training_sample(docs if labelled_docs is None else labelled_docs, labels, "quality", sample_rows)
+    model = docs.sparkSession.sparkContext.broadcast(fit_neighbour_model(sample))
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
