@@ -1,9 +1,9 @@
 """Toxic spans by a linear-chain conditional random field.
 
-Only whole documents are labelled. Words that toxic training documents have and
-clean ones hardly ever do mark the offending tokens in those documents; the
-field learns from these tokens, by the word itself and its first and last
-letters, and by what its neighbours are. Forward and backward passes then give
+Only whole documents are labelled. Words and word beginnings that toxic training
+documents have and clean ones hardly ever do mark the offending tokens in those
+documents; the field learns from these tokens, by the word itself and its
+beginnings, and by what its neighbours are. Forward and backward passes then give
 each token's probability of being toxic. A document's score is the
 probability that at least one of its tokens is.
 """
@@ -23,6 +23,8 @@ from starmart.llm.labels import is_held_out, training_sample
 from starmart.operators.ranking import top_n_per_group
 
 WORD = re.compile(r"[^\W\d_]+")
+#: Letters of the word beginnings that are features.
+BEGINNINGS = (4, 5, 6, 7)
 #: Tokens of one chain; longer texts are several chains.
 CHAIN = 32
 #: Least probability that counts towards a document's score, so that very long clean texts don't add up to a toxic one.
@@ -34,8 +36,9 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def word_features(word: str) -> tuple[str, str, str]:
-    return word, f"{word[:4]}-", f"-{word[-3:]}"
+def word_features(word: str) -> list[str]:
+    """The word and its beginnings, which endings and compounds share."""
+    return [word, *[f"{word[:n]}-" for n in BEGINNINGS]]
 
 
 def _message(x: np.ndarray, t00: float, t01: float, t10: float, t11: float) -> np.ndarray:
@@ -129,37 +132,50 @@ def train_field(tokens: list[list[str]], tags: list[list[int]], steps: int = 150
     return TokenField(dict(zip(names, theta.tolist())), float(theta[-5]), theta[-4:].reshape(2, 2))
 
 
-def toxic_words(sample: DataFrame, least_contexts: int = 6, least_share: float = 0.9, most_words: int = 5000) -> set[str]:
-    """Words that follow at least ``least_contexts`` different words in toxic documents of the sample, and hardly any in clean ones.
+def toxic_forms(sample: DataFrame, least_contexts: int = 8, least_share: float = 0.9, most_forms: int = 20_000) -> set[str]:
+    """Features that follow at least ``least_contexts`` different words in toxic documents of the sample, hardly any in clean ones.
 
     Contexts are counted, not documents: the words of a text that was copied many times keep their neighbours.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))
+    rest = F.greatest(F.size("w") - 1, F.lit(0))
     pairs = (sample.select("label", words.alias("w"))
-             .select("label", F.explode(F.arrays_zip(F.slice("w", 2, F.greatest(F.size("w") - 1, F.lit(0))).alias("word"),
-                                                     F.slice("w", 1, F.greatest(F.size("w") - 1, F.lit(0))).alias("before"))).alias("p"))
-             .select("label", F.col("p.word").alias("word"), F.col("p.before").alias("before")).distinct())
-    counts = (pairs.groupBy("word").agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n"))
+             .select("label", F.explode(F.arrays_zip(F.slice("w", 2, rest).alias("word"), F.slice("w", 1, rest).alias("before"))).alias("p"))
+             .select("label", "p.word", "p.before").distinct())
+    forms = F.array("word", *[F.concat(F.left("word", F.lit(n)), F.lit("-")) for n in BEGINNINGS])
+    counts = (pairs.select("label", F.explode(forms).alias("form"))
+              .groupBy("form").agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n"))
               .where((F.col("toxic") >= least_contexts) & (F.col("toxic") >= least_share * F.col("n"))))
-    return {r.word for r in top_n_per_group(counts, [], [F.desc("toxic"), F.asc("word")], most_words).collect()}
+    return {r.form for r in top_n_per_group(counts, [], [F.desc("toxic"), F.asc("form")], most_forms).collect()}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, chain_rows: int = 6000) -> TokenField:
-    """Learn from up to ``sample_rows`` labelled documents and ``chain_rows`` of their chains, half with toxic words."""
-    sample = training_sample(docs, labels, "toxic", sample_rows).checkpoint()
-    offending = toxic_words(sample)
-
-    def cut(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"words": " ".join(words[i:i + CHAIN]), "hit": not offending.isdisjoint(words[i:i + CHAIN])}
-                           for i in range(0, len(words), CHAIN)] for words in map(words_of, texts)])
+    """Learn from up to ``sample_rows`` labelled documents and ``chain_rows`` of their chains.
 
-    cuts = (sample.select("label", F.explode(F.pandas_udf(cut, "array<struct<words:string,hit:boolean>>")("text")).alias("c"))
-            .select("label", "c.words", (F.col("c.hit") & (F.col("label") == 1)).alias("hit")))
-    rows = top_n_per_group(cuts, ["hit"], [F.xxhash64("words"), F.asc("words"), F.asc("label")], chain_rows // 2).collect()
+    A third of the chains have offending tokens, a third words that begin alike but are harmless, a third neither.
+    """
+    sample = training_sample(docs, labels, "toxic", sample_rows).checkpoint()
+    offending = toxic_forms(sample)
+    alike = {form[:BEGINNINGS[0]] for form in offending}
+
+    def is_offending(word: str) -> bool:
+        return not offending.isdisjoint(word_features(word))
+
+    def cut(texts: pd.Series, labels: pd.Series) -> pd.Series:
+        out = []
+        for words, label in zip(map(words_of, texts), labels):
+            parts = [words[i:i + CHAIN] for i in range(0, len(words), CHAIN)]
+            out.append([{"words": " ".join(part), "kind": 2 if label and any(map(is_offending, part)) else
+                         int(any(w[:BEGINNINGS[0]] in alike for w in part))} for part in parts])
+        return pd.Series(out)
+
+    cuts = (sample.select("label", F.explode(F.pandas_udf(cut, "array<struct<words:string,kind:int>>")("text", "label")).alias("c"))
+            .select("label", "c.words", "c.kind").distinct())
+    rows = top_n_per_group(cuts, ["kind"], [F.xxhash64("words"), F.asc("words"), F.asc("label")], chain_rows // 3).collect()
     rows = sorted((r.words.split(" "), r.label) for r in rows)
-    if not any(label for _, label in rows):
+    if not offending:
         return TokenField({}, -10.0, np.zeros((2, 2)))
-    return train_field([w for w, _ in rows], [[int(label == 1 and x in offending) for x in w] for w, label in rows])
+    return train_field([w for w, _ in rows], [[int(label == 1 and is_offending(x)) for x in w] for w, label in rows])
 
 
 def toxic_spans(text: str, toxic: np.ndarray, least: float = 0.5) -> list[tuple[int, int]]:
