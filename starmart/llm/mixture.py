@@ -20,6 +20,8 @@ MARGINS = ("source", "lang", "topic")
 #: (topic, pattern): the first pattern that a text contains names its topic.
 TOPICS = (("contact", r"[A-Za-z0-9]@[A-Za-z0-9]"), ("licensing", r"[Ll]icensed? |[Cc]opyright"), ("listing", r" \| "),
           ("figures", r"[0-9]{3}"))
+#: Most cells whose rates are sent to every task.
+BROADCAST_CELLS = 1_000_000
 
 
 def topic_of(text: str, topics: Sequence[tuple[str, str]] = TOPICS) -> Column:
@@ -83,6 +85,8 @@ def sample_mix(docs: DataFrame, targets: DataFrame | None = None, topics: Sequen
              .withColumn("rate", F.col("weight") / F.col("tokens")))
     top = F.max("rate").over(Window.partitionBy(F.lit(0)))
     kept = rates.select(*MARGINS, F.coalesce(F.col("rate") / F.nullif(top, F.lit(0.0)), F.lit(0.0)).alias("keep_probability"))
+    if cells.count() <= BROADCAST_CELLS:  # then a source with very many rows stays spread over the tasks
+        kept = F.broadcast(kept)
     draw = F.pmod(F.xxhash64("doc.doc_id", "doc.text", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     return (rows.join(kept, list(MARGINS)).where(draw < F.col("keep_probability"))
             .select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns if c != "keep_probability"], "keep_probability"))
