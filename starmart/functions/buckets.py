@@ -24,3 +24,9 @@ def bucketize(c: Column | str, edges: Sequence[float], labels: Sequence[str],
         inside = (col > lo) & (col <= hi) if right_closed else (col >= lo) & (col < hi)
         expr = F.when(inside, F.lit(label)) if expr is None else expr.when(inside, F.lit(label))
     return expr
+
+
+def utc_month(ts: str) -> Column:
+    """First midnight of the UTC calendar month of a timestamp, whatever the session's time zone is."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+    return F.timestamp_seconds(F.unix_date(F.trunc(day, "month")).cast("long") * 86400)

@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.buckets import utc_month
 from starmart.plans.collaboration import edges_of
 from starmart.plans.participation import dated_participations
 from starmart.plans.warehouse import Warehouse
@@ -106,7 +107,7 @@ def cascade_redirects(raw: RawTables, out_root: str,
 
 
 def approx_feed_distinct_titles(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    month = F.date_trunc("month", F.col("dump_ts")).alias("month_start")
+    month = utc_month("dump_ts").alias("month_start")
     return feed.groupBy(month).agg(F.count(F.lit(1)).alias("observations"),
                                    F.approx_count_distinct("tconst", rsd).alias("approx_titles"))
 

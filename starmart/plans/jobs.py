@@ -18,7 +18,7 @@ from starmart.plans.warehouse import WAREHOUSE_TABLES, Warehouse
 from starmart.schemas import CATALOGUE_TABLES, INGEST_CHECK_RULES, RAW_SCHEMAS, RAW_TABLES, not_null_columns
 from starmart.session import work_root
 from starmart.sources.catalog import RawTables, table_path
-from starmart.sources.sinks import CatalogSink, export_csv, path_exists
+from starmart.sources.sinks import CSV_FORMAT, CatalogSink, export_csv, path_exists
 from starmart.sources.tsv import read_tsv, write_tsv
 
 
@@ -176,7 +176,7 @@ def export_reports(spark: SparkSession, edges: DataFrame, out_root: str) -> Data
     for name, df in reports.items():
         path = table_path(out_root, name, "{name}")
         export_csv(df, path, _order(REPORT_ORDER[name]))
-        counts.append(spark.read.option("header", "true").csv(path).agg(F.count(F.lit(1)).alias("rows_written"))
+        counts.append(spark.read.options(**CSV_FORMAT).csv(path).agg(F.count(F.lit(1)).alias("rows_written"))
                       .select(F.lit(name).alias("report_name"), "rows_written"))
     return _union(counts)
 

@@ -20,7 +20,7 @@ m AS (
          round_even(mx * 10, 0) / 10 AS rating_max,
          round_even(mn * 10, 0) / 10 AS rating_min,
          CASE WHEN n >= 2 THEN round_even(sqrt(CAST(n * s2 - s1 * s1 AS DOUBLE) / CAST(n * (n - 1) AS DOUBLE))
-                                          / CAST(10 AS DOUBLE) * 100, 0) / 100 END AS stddev_rating
+                                          * 10, 0) / 100 END AS stddev_rating
   FROM a)
 SELECT m.sk_title, s.sk_season_id, tm.sk_time, g.sk_genre, m.num_episodes, m.total_runtime_min, m.total_votes,
        m.avg_rating, m.rating_max, m.rating_min, m.stddev_rating

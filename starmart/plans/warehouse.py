@@ -340,13 +340,13 @@ class Warehouse:
             F.max("averageRating").alias("_max"), F.min("averageRating").alias("_min"))
         # Exact sample variance in tenths squared: (n*S2 - S1^2) / (n * (n - 1)).
         var_num = F.col("_n") * F.col("_s2") - F.col("_s1") * F.col("_s1")
-        stddev = F.sqrt(var_num.cast("double") / (F.col("_n") * (F.col("_n") - 1)).cast("double")) / F.lit(10.0)
+        stddev = F.sqrt(var_num.cast("double") / (F.col("_n") * (F.col("_n") - 1)).cast("double"))
         measures = seasons.select(
             "sk_title", "sk_season", "num_episodes", "total_runtime_min", "total_votes",
             F.when(F.col("_n") > 0, half_even_ratio("_s1", "_n") / F.lit(10.0)).alias("avg_rating"),
             rint_round("_max", 1).alias("rating_max"),
             rint_round("_min", 1).alias("rating_min"),
-            F.when(F.col("_n") >= 2, rint_round(stddev, 2)).alias("stddev_rating"))
+            F.when(F.col("_n") >= 2, F.rint(stddev * 10) / 100).alias("stddev_rating"))
         years = self.dim_title.select("sk_title", "startYear")
         time = self.dim_time.select("sk_time", F.col("year").alias("startYear"))
         genres = self.bridge_genres.select("sk_title", "sk_genre").distinct()

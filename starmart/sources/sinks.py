@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+#: For writing and reading: text keeps its edge spaces, quotes are doubled, and fields may hold line ends.
+CSV_FORMAT = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"',
+              "multiLine": "true"}
 SAVE_MODES = ("append", "overwrite", "errorifexists")
 
 
@@ -78,12 +81,14 @@ class CatalogSink:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet folder can be read at ``path``."""
+    """Whether anything is at ``path``. A folder that is there but cannot be read raises."""
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def export_csv(df: DataFrame, path: str, order_by: list, mode: str = "overwrite") -> None:
@@ -92,4 +97,4 @@ def export_csv(df: DataFrame, path: str, order_by: list, mode: str = "overwrite"
     Rows are range-partitioned by the sort order, so the part files read in
     name order give the sorted report without funnelling it through one task.
     """
-    df.orderBy(*order_by).write.mode(mode).option("header", "true").csv(path)
+    df.orderBy(*order_by).write.mode(mode).options(**CSV_FORMAT).csv(path)

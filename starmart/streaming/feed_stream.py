@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.schemas import RAW_SCHEMAS
+from starmart.functions.buckets import utc_month
 from starmart.session import work_root
 
 
@@ -54,7 +55,7 @@ def monthly_growth_state(feed: DataFrame, lateness: str | None = None) -> DataFr
     """
     if lateness:
         feed = feed.withWatermark("dump_ts", lateness)
-    month = F.date_trunc("month", F.col("dump_ts")).alias("month_start")
+    month = utc_month("dump_ts").alias("month_start")
     agg = feed.groupBy("tconst", month).agg(
         F.min(F.struct("dump_ts", "numVotes")).alias("_first"),
         F.max(F.struct("dump_ts", "numVotes")).alias("_last"),
@@ -119,17 +120,17 @@ def run_monthly_growth(spark: SparkSession, source: str, target: str, checkpoint
 
 # -- queries over a raw root ---------------------------------------------------------
 
-# The feed's file name in a folder of raw tables.
-FEED_FILE = "rating_feed.parquet"
+# The feed in a folder of raw tables. As a pattern, it names a stream's source whether it is one file or a folder of them.
+FEED = "rating_feed.parque[t]"
 
 
 def rating_feed_latest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the whole feed of ``root`` into a fresh latest-rating table and return it."""
     work = work_root(spark, "latest-ratings")
-    return run_latest_ratings(spark, root, f"{work}/table", f"{work}/checkpoint", file_glob=FEED_FILE)
+    return run_latest_ratings(spark, f"{root}/{FEED}", f"{work}/table", f"{work}/checkpoint")
 
 
 def monthly_vote_growth(spark: SparkSession, root: str) -> DataFrame:
     """Stream the whole feed of ``root`` into a fresh monthly growth table and return it."""
     work = work_root(spark, "monthly-growth")
-    return run_monthly_growth(spark, root, f"{work}/table", f"{work}/checkpoint", file_glob=FEED_FILE)
+    return run_monthly_growth(spark, f"{root}/{FEED}", f"{work}/table", f"{work}/checkpoint")

@@ -7,11 +7,12 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from starmart.plans import feed, jobs
 from starmart.schemas import RAW_SCHEMAS
 from starmart.sources.catalog import RawTables
-from starmart.sources.sinks import CatalogSink
+from starmart.sources.sinks import CSV_FORMAT, CatalogSink, export_csv, path_exists
 
 
 def test_publish_modes(spark, tmp_path):
@@ -89,3 +90,18 @@ def test_merge_is_idempotent_and_redirects_leave_no_old_ids(spark, tiny, tmp_pat
         rewritten = spark.read.parquet(written[table_name])
         for col in cols:
             assert rewritten.join(old.withColumnRenamed("tconst", col), col, "left_semi").count() == 0
+
+
+def test_csv_reports_keep_text_as_it_is(spark, tmp_path):
+    # Made-up names with edge spaces, quotes, a backslash and a line end.
+    rows = [(" Ann ", 1), ('The "Kid"', 2), ("a\\b, c", 3), ("two\nlines", 4)]
+    path = str(tmp_path / "report")
+    export_csv(spark.createDataFrame(rows, "name string, n int"), path, [F.asc("n")])
+    assert sorted((r.name, int(r.n)) for r in spark.read.options(**CSV_FORMAT).csv(path).collect()) == sorted(rows)
+
+
+def test_only_an_absent_folder_is_missing(spark, tmp_path):
+    assert not path_exists(spark, str(tmp_path / "absent"))
+    (tmp_path / "unreadable").mkdir()
+    with pytest.raises(AnalysisException):
+        path_exists(spark, str(tmp_path / "unreadable"))

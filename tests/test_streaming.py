@@ -58,3 +58,15 @@ def test_latest_and_growth_survive_restart(spark, tiny, tmp_path):
     growth = fs.run_monthly_growth(spark, growth_inbox, str(tmp_path / "t3"), str(tmp_path / "c3"),
                                    max_files_per_trigger=2)
     assert_same(growth.toPandas(), expected_growth)
+
+
+def test_a_feed_folder_gives_utc_months_in_any_session(spark, tiny, tmp_path):
+    spark.read.parquet(f"{tiny}/rating_feed.parquet").repartition(3).write.parquet(str(tmp_path / "rating_feed.parquet"))
+    expected = duck(tiny).execute(reference_sql.statement("monthly_vote_growth")).df()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        growth = fs.monthly_vote_growth(spark, str(tmp_path)).withColumn("month_start", F.unix_seconds("month_start")).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    expected["month_start"] = [int(m.timestamp()) for m in expected["month_start"]]
+    assert_same(growth, expected)
