@@ -156,6 +156,23 @@ def engagement_trend(seasons: DataFrame, dim_time: DataFrame) -> DataFrame:
         "year", "decade", "tv_era", "total_votes", "mean_rating", "seasons", "series")
 
 
+def genres_and_engagement_by_decade(perf: DataFrame, seasons: DataFrame, dim_genres: DataFrame,
+                                    dim_time: DataFrame) -> DataFrame:
+    """Size, votes and mean season rating of each genre per premiere decade, and of the whole decade (NULL genre).
+
+    Genres are ranked by their number of series. A season with several genres counts once in the whole decade.
+    """
+    decades = dim_time.select("sk_time", "decade")
+    measures = [F.countDistinct("sk_title").alias("series"), F.countDistinct("sk_season_id").alias("seasons"),
+                F.sum("total_votes").cast("long").alias("total_votes"), exact_mean("avg_rating").alias("mean_rating")]
+    by_genre = perf.join(dim_genres, "sk_genre").join(decades, "sk_time").groupBy("decade", "genre_nm").agg(*measures)
+    by_size = Window.partitionBy("decade").orderBy(F.desc("series"), F.asc("genre_nm"))
+    columns = ["decade", "genre_nm", "genre_rank", "series", "seasons", "total_votes", "mean_rating"]
+    whole = (seasons.join(decades, "sk_time").groupBy("decade").agg(*measures)
+             .withColumns({"genre_nm": F.lit(None).cast("string"), "genre_rank": F.lit(None).cast("int")}))
+    return by_genre.withColumn("genre_rank", F.row_number().over(by_size)).select(columns).unionByName(whole.select(columns))
+
+
 def engagement_by_era(seasons: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Total votes and mean season rating per television era and per coarse period of premiere."""
     rows = seasons.join(dim_time.select("sk_time", "tv_era", "period"), "sk_time")
@@ -322,6 +339,11 @@ def engagement_trend_query(spark: SparkSession, root: str) -> DataFrame:
     return engagement_trend(seasons_of(wh), wh.dim_time)
 
 
+def genres_and_engagement_by_decade_query(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return genres_and_engagement_by_decade(wh.fact_series_performance, seasons_of(wh), wh.dim_genres, wh.dim_time)
+
+
 def engagement_by_era_query(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return engagement_by_era(seasons_of(wh), wh.dim_time)

@@ -32,7 +32,7 @@ ORDER = [
     "rating_measures_by_year", "rating_by_season", "most_voted_series", "top_series_trajectory",
     "genre_rating_matrix", "top_genre_trend", "consistency_by_longevity", "engagement_trend", "genre_ratings",
     "genre_vote_share", "top_actors", "top_directors", "length_rating_correlation", "jump_the_shark",
-    "season_length_impact", "genre_weighted_votes", "engagement_by_era", "profession_weighted_votes",
+    "season_length_impact", "genre_weighted_votes", "engagement_by_era", "genres_and_engagement_by_decade", "profession_weighted_votes",
     "null_key_audit", "duplicate_key_audit", "foreign_key_orphans", "constraint_violations", "validation_summary", "warehouse_key_orphans",
     "ratings_merge_upsert", "cascade_title_redirects", "feed_latest", "rating_feed_latest_stream",
     "monthly_vote_growth", "approx_feed_distinct_titles", "approx_decade_participants",

@@ -82,6 +82,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "consistency_by_longevity": r.consistency_by_longevity_query,
     "engagement_trend": r.engagement_trend_query,
     "engagement_by_era": r.engagement_by_era_query,
+    "genres_and_engagement_by_decade": r.genres_and_engagement_by_decade_query,
     "profession_weighted_votes": r.profession_weighted_votes_query,
     "genre_ratings": r.genre_ratings_query,
     "genre_vote_share": r.genre_vote_share_query,
