@@ -15,6 +15,7 @@ the match is extended word by word to the left and to the right.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -136,22 +137,28 @@ def repeated_passages(docs: DataFrame, span: int = 50) -> DataFrame:
     may be pieced together from overlapping matches with several documents. NULL, empty and short texts have none;
     rows that repeat both id and text count as one; rows without an id are reported with a NULL one.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    folder = f"{ensure_checkpoint_dir(docs.sparkSession)}/passages-{uuid.uuid4().hex}"
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        """Keys joined from a written table have a shuffle of their own, so Spark can split a hot key's join."""
+        rows.write.parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.parquet(f"{folder}/{name}")
 
     def marks_of(texts: pd.Series) -> pd.Series:
         return pd.Series([kept_suffixes(t, span) for t in texts])
 
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), "text")
-    kept = (keyed.select("doc_id", "doc", F.explode(F.pandas_udf(marks_of, MARKS)("text")).alias("m"))
-            .select("doc_id", "doc", "m.*").checkpoint())
-    shared = kept.groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a != b").select("key")
+    kept = stored(keyed.select("doc_id", "doc", F.explode(F.pandas_udf(marks_of, MARKS)("text")).alias("m"))
+                  .select("doc_id", "doc", "m.*"), "suffixes")
+    shared = stored(kept.groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a != b").select("key"),
+                    "shared")
     in_doc = (kept.join(shared, "key", "left_semi").groupBy("doc")
               .agg(F.min("doc_id").alias("doc_id"), F.array_sort(F.collect_set(F.struct("seq", "pos", "key"))).alias("marks")))
     # Marks with consecutive numbers form one passage; number minus index is the same for all of them.
     runs = (in_doc.select("doc_id", "doc", F.posexplode("marks").alias("i", "m"))
             .groupBy("doc", (F.col("m.seq") - F.col("i")).alias("run"))
             .agg(F.min("doc_id").alias("doc_id"), F.min("m").alias("first"), F.max("m").alias("last")).checkpoint())
-    end_keys = runs.select(F.explode(F.array("first.key", "last.key")).alias("key")).distinct()
+    end_keys = stored(runs.select(F.explode(F.array("first.key", "last.key")).alias("key")).distinct(), "ends")
     asked = (kept.join(end_keys, "key", "left_semi").groupBy("doc").agg(F.collect_set(F.struct("pos", "key")).alias("asked")))
     suffixes = (keyed.select("doc", "text").join(asked, "doc")
                 .select("doc", F.explode(_contexts(span)("text", "asked")).alias("s")).select("doc", "s.*"))
