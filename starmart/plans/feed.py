@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.buckets import utc_month
@@ -22,6 +22,7 @@ from starmart.plans.participation import dated_participations
 from starmart.plans.warehouse import Warehouse
 from starmart.session import work_root
 from starmart.sources.catalog import RawTables, table_path
+from starmart.sources.versions import current_version, replace_table
 
 
 def latest_observations(feed: DataFrame) -> DataFrame:
@@ -51,15 +52,32 @@ def merge_ratings(current: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def merge_ratings_in_place(spark: SparkSession, table: str, feed: DataFrame) -> DataFrame:
-    """Merge ``feed`` into the Parquet ratings table at ``table`` and replace it.
+    """Merge ``feed`` into the versioned ratings table at ``table`` and make the result its current version.
 
-    The merged rows are checkpointed first, so overwriting the folder does not
-    pull the rug from under its own input.
+    A failed write leaves the old version in use.
     """
-    current = spark.read.parquet(table)
-    merged = merge_ratings(current.select("tconst", "averageRating", "numVotes"), feed).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    current = spark.read.parquet(current_version(spark, table))
+    return replace_table(table, merge_ratings(current.select("tconst", "averageRating", "numVotes"), feed))
+
+
+def rating_history(feed: DataFrame) -> DataFrame:
+    """Each title's ratings as dated versions: a version lasts while the rating stays the same.
+
+    One observation counts per title and dump: the one ingested last, then with most votes, then the highest
+    rating. Late, repeated and reordered rows therefore change nothing. A title has one such row per dump, so the
+    windows over a title stay small however often its rows repeat.
+    """
+    counted = (feed.groupBy("tconst", "dump_ts").agg(F.max(F.struct("ingested_at", "numVotes", "averageRating")).alias("o"))
+               .select("tconst", "dump_ts", "o.numVotes", "o.averageRating"))
+    in_time = Window.partitionBy("tconst").orderBy("dump_ts")
+    changed = ~F.col("averageRating").eqNullSafe(F.lag("averageRating").over(in_time))
+    numbered = counted.withColumn("_new", changed.cast("int")).withColumn("version", F.sum("_new").over(in_time).cast("int"))
+    versions = numbered.groupBy("tconst", "version").agg(
+        F.first("averageRating").alias("averageRating"), F.min("dump_ts").alias("valid_from"),
+        F.max_by("numVotes", "dump_ts").alias("numVotes"), F.count(F.lit(1)).alias("observations"))
+    following = F.lead("valid_from").over(Window.partitionBy("tconst").orderBy("version"))
+    return versions.select("tconst", "version", "averageRating", "valid_from", following.alias("valid_to"), "numVotes",
+                           "observations")
 
 
 def redirect_map(redirects: DataFrame) -> DataFrame:
@@ -131,10 +149,16 @@ def ratings_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Copy the current ratings to a working table and merge the whole feed into it in place."""
     raw = RawTables(spark, root)
     table = table_path(work_root(spark, "ratings"), "title_ratings", "{name}")
-    raw.title_ratings.write.mode("overwrite").parquet(table)
+    replace_table(table, raw.title_ratings)
     return merge_ratings_in_place(spark, table, raw.rating_feed)
 
 
+def title_rating_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the rating history of every title in the feed as a table and return it."""
+    table = table_path(work_root(spark, "rating-history"), "title_rating_history", "{name}")
+    return replace_table(table, rating_history(RawTables(spark, root).rating_feed))
+
+
 def cascade_title_redirects(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the child tables through the redirect log; return the rewritten credits."""
     written = cascade_redirects(RawTables(spark, root), work_root(spark, "redirects"))

@@ -84,9 +84,7 @@ def ingest_tsv_dumps(spark: SparkSession, dump_root: str, out_root: str,
 
 def build_warehouse_to(spark: SparkSession, raw: RawTables, out_root: str) -> DataFrame:
     """Build all fifteen tables in dependency order, each written then read back by later ones."""
-    wh = Warehouse(raw, store=out_root)
-    for name in WAREHOUSE_TABLES:
-        wh.table(name)
+    Warehouse(raw, store=out_root).build_all()
     return _union([_count(spark, table_path(out_root, n, "{name}")).select(
         F.lit(n).alias("table_name"), F.col("n").alias("row_count")) for n in WAREHOUSE_TABLES])
 
@@ -128,26 +126,49 @@ def stored_row_counts(sink, tables: Sequence[str] = WAREHOUSE_TABLES) -> DataFra
         F.lit(t).alias("table_name"), "row_count") for t in present])
 
 
-def _published(spark: SparkSession, root: str):
+def published_differences(built: DataFrame, published: DataFrame, table: str) -> DataFrame:
+    """Rows of a built table and its published copy, and how many of each have no equal in the other.
+
+    Rows are matched one to one in a single aggregation over both; NULL equals NULL, and text is compared exactly.
+    """
+    both = (built.withColumns({"_built": F.lit(1), "_published": F.lit(0)})
+            .unionByName(published.select(built.columns).withColumns({"_built": F.lit(0), "_published": F.lit(1)})))
+    per_row = both.groupBy(*built.columns).agg(F.sum("_built").alias("b"), F.sum("_published").alias("p"))
+
+    def total(rows: F.Column) -> F.Column:
+        return F.coalesce(F.sum(rows), F.lit(0)).cast("long")
+
+    zero = F.lit(0)
+    return per_row.agg(total(F.col("b")).alias("rows_built"), total(F.col("p")).alias("rows_published"),
+                       total(F.greatest(F.col("b") - F.col("p"), zero)).alias("rows_missing"),
+                       total(F.greatest(F.col("p") - F.col("b"), zero)).alias("rows_extra")).select(
+        F.lit(table.lower()).alias("table_name"), "rows_built", "rows_published", "rows_missing", "rows_extra")
+
+
+def _fresh_database(spark: SparkSession) -> CatalogSink:
     work = work_root(spark, "publish")
-    build_warehouse_to(spark, RawTables(spark, root), f"{work}/warehouse")
-    sink = CatalogSink(spark, f"starmart_{work.rsplit('-', 1)[-1]}", f"{work}/database")
-    return work, sink
+    return CatalogSink(spark, f"starmart_{work.rsplit('-', 1)[-1]}", f"{work}/database")
 
 
-def publish_warehouse(spark: SparkSession, root: str, mode: str = "overwrite") -> DataFrame:
-    """Build the warehouse of ``root`` and publish it to a fresh Spark SQL database."""
-    work, sink = _published(spark, root)
-    return publish(spark, manifest_for(f"{work}/warehouse"), sink, mode)
+def publish_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the built warehouse of ``root`` to a fresh Spark SQL database, overwriting."""
+    return publish(spark, manifest_for(Warehouse.shared(spark, root).build_all()), _fresh_database(spark), "overwrite")
 
 
 def warehouse_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Build and publish the warehouse of ``root`` (overwrite), then count the stored rows."""
-    work, sink = _published(spark, root)
-    publish(spark, manifest_for(f"{work}/warehouse"), sink, "overwrite")
+    """Publish the built warehouse of ``root``, then count the stored rows."""
+    sink = _fresh_database(spark)
+    publish(spark, manifest_for(Warehouse.shared(spark, root).build_all()), sink, "overwrite")
     return stored_row_counts(sink)
 
 
+def published_warehouse_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the built warehouse of ``root``, read every table back in full and compare it with the built one."""
+    warehouse, sink = Warehouse.shared(spark, root), _fresh_database(spark)
+    publish(spark, manifest_for(warehouse.build_all()), sink, "overwrite")
+    return _union([published_differences(warehouse.table(t), sink.read(t.lower()), t) for t in WAREHOUSE_TABLES])
+
+
 # -- reports and dumps ------------------------------------------------------------------------
 
 

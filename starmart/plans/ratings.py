@@ -287,6 +287,29 @@ def genre_weighted_votes(bridge_genres: DataFrame, ratings: DataFrame, dim_genre
             .select("genre_nm", "sk_genre", "allocated_votes", "rated_series"))
 
 
+def series_profile(dim_title: DataFrame, dim_filter: DataFrame, dim_episode: DataFrame, ratings: DataFrame,
+                   akas: DataFrame) -> DataFrame:
+    """One row per credited series: title data, people, seasons, episodes, own and episode ratings, release regions.
+
+    A title that is rated twice counts with the row of most votes, then the higher rating.
+    """
+    rated = (ratings.groupBy(F.col("tconst").alias("id")).agg(F.max(F.struct("numVotes", "averageRating")).alias("r"))
+             .select("id", "r.numVotes", "r.averageRating"))
+    people = dim_filter.groupBy("sk_title").agg(F.countDistinct("sk_person").alias("participants"))
+    episodes = (dim_episode.join(rated, F.col("sk_episode") == F.col("id"), "left").groupBy("sk_title")
+                .agg(F.countDistinct("sk_season").alias("seasons"), F.count(F.lit(1)).alias("episodes"),
+                     F.count("id").alias("rated_episodes"), F.sum("numVotes").alias("episode_votes")))
+    own = rated.select(F.col("id").alias("sk_title"), F.col("averageRating").alias("average_rating"),
+                       F.col("numVotes").alias("num_votes"))
+    regions = akas.groupBy(F.col("titleId").alias("sk_title")).agg(F.countDistinct("region").alias("regions"))
+    counts = ["seasons", "episodes", "rated_episodes", "episode_votes", "regions"]
+    return (dim_title.join(people, "sk_title").join(episodes, "sk_title", "left").join(own, "sk_title", "left")
+            .join(regions, "sk_title", "left").fillna(0, counts)
+            .select("sk_title", "primaryTitle", "originalTitle", "startYear", "endYear", "runtimeMinutes", "sk_genre_group",
+                    "participants", "seasons", "episodes", "rated_episodes", "average_rating", "num_votes", "episode_votes",
+                    "regions"))
+
+
 # -- queries over a raw root ---------------------------------------------------------
 
 
@@ -390,3 +413,8 @@ def season_length_impact_query(spark: SparkSession, root: str) -> DataFrame:
 def genre_weighted_votes_query(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return genre_weighted_votes(wh.bridge_genres, wh.raw.title_ratings, wh.dim_genres)
+
+
+def series_profile_query(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return series_profile(wh.dim_title, wh.dim_filter, wh.dim_episode, wh.raw.title_ratings, wh.raw.title_akas)

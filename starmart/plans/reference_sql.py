@@ -38,6 +38,7 @@ ORDER = [
     "monthly_vote_growth", "approx_feed_distinct_titles", "approx_decade_participants",
     "ingest_raw_dumps", "build_warehouse", "publish_warehouse", "warehouse_row_counts",
     "export_collaboration_reports", "tsv_dump_roundtrip", "collaboration_components",
+    "published_warehouse_audit", "series_profile", "title_rating_history", "load_title_dump",
 ]
 
 

@@ -3,4 +3,5 @@ SELECT CAST(y - 1899 AS INTEGER) AS sk_time, CAST(y AS INTEGER) AS year, CAST(fl
             WHEN y <= 2012 THEN 'Quality Era' ELSE 'Streaming Era' END AS tv_era,
        CASE WHEN y <= 1999 THEN 'Before 2000' WHEN y <= 2009 THEN '2000-2009'
             WHEN y <= 2019 THEN '2010-2019' ELSE '2020+' END AS period
-FROM range(1900, 2031) t(y)
+FROM (SELECT unnest(range(least(1900, min(startYear), min(endYear)), greatest(2030, max(startYear), max(endYear)) + 1)) AS y
+      FROM title_basics)

@@ -27,5 +27,5 @@ SELECT m.sk_title, s.sk_season_id, tm.sk_time, g.sk_genre, m.num_episodes, m.tot
 FROM m
 JOIN dim_season s ON s.sk_title = m.sk_title AND s.sk_season = m.sk_season
 JOIN dim_title dt ON dt.sk_title = m.sk_title
-JOIN dim_time tm ON tm.year = dt.startYear
+JOIN dim_time tm ON tm.year = dt.startYear AND tm.year BETWEEN 1900 AND 2030
 JOIN (SELECT DISTINCT sk_title, sk_genre FROM bridge_genres) g ON g.sk_title = m.sk_title

@@ -68,10 +68,12 @@ def _table(fn):
     return property(getter)
 
 
-def _root_signature(root: str) -> tuple:
-    """Sizes and modification times of the files under a local root; empty elsewhere."""
+def _root_signature(spark: SparkSession, root: str) -> tuple:
+    """What changes when any file under ``root`` does. On remote storage Spark lists the files, without reading them."""
     if "://" in root and not root.startswith("file:"):
-        return ()
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+        return tuple(files.agg(F.count("path"), F.sum("length"),
+                               F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
     local = root[len("file:"):] if root.startswith("file:") else root
     entries = []
     for dirpath, _, files in os.walk(local):
@@ -110,10 +112,9 @@ class Warehouse:
 
         Tables are written as Parquet under the checkpoint folder the first time
         they are needed and read back afterwards, so analyses share one build
-        of each table. A change to the files under a local root starts a new
-        build.
+        of each table. A change to the files under the root starts a new build.
         """
-        key = (spark.sparkContext.applicationId, root.rstrip("/"), _root_signature(root))
+        key = (spark.sparkContext.applicationId, root.rstrip("/"), _root_signature(spark, root))
         if key not in _SHARED:
             _SHARED[key] = cls(RawTables(spark, root), store=work_root(spark, "warehouse"))
         return _SHARED[key]
@@ -134,6 +135,14 @@ class Warehouse:
             raise KeyError(name)
         return getattr(self, name)
 
+    def build_all(self) -> str:
+        """Write every table that is not stored yet, in dependency order; returns their folder."""
+        if self.store is None:
+            raise ValueError("a warehouse without a store cannot be written")
+        for name in WAREHOUSE_TABLES:
+            self.table(name)
+        return self.store
+
     def use(self, name: str, df: DataFrame) -> None:
         """Replace a table, e.g. by its written copy, for every table built after."""
         self._tables[name] = df
@@ -309,9 +318,14 @@ class Warehouse:
 
     @_table
     def dim_time(self) -> DataFrame:
-        """One row per year of the covered range with decade, television era and period."""
-        years = self.spark.range(self.first_year, self.last_year + 1, numPartitions=1).select(
-            F.col("id").cast("int").alias("year"))
+        """One row per year with decade, television era and period.
+
+        The covered range grows at either end to include every year that a title names.
+        """
+        span = self.raw.title_basics.agg(
+            F.least(F.lit(self.first_year), F.min("startYear"), F.min("endYear")).alias("first"),
+            F.greatest(F.lit(self.last_year), F.max("startYear"), F.max("endYear")).alias("last"))
+        years = span.select(F.explode(F.sequence("first", "last")).alias("year"))
         return years.select(
             (F.col("year") - (self.first_year - 1)).cast("int").alias("sk_time"),
             "year",
@@ -348,7 +362,8 @@ class Warehouse:
             rint_round("_min", 1).alias("rating_min"),
             F.when(F.col("_n") >= 2, F.rint(stddev * 10) / 100).alias("stddev_rating"))
         years = self.dim_title.select("sk_title", "startYear")
-        time = self.dim_time.select("sk_time", F.col("year").alias("startYear"))
+        time = (self.dim_time.where(F.col("year").between(self.first_year, self.last_year))
+                .select("sk_time", F.col("year").alias("startYear")))
         genres = self.bridge_genres.select("sk_title", "sk_genre").distinct()
         fact = (measures.join(self.dim_season, ["sk_title", "sk_season"])
                 .join(years, "sk_title")

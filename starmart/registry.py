@@ -16,6 +16,8 @@ from starmart.plans import network as n
 from starmart.plans import participation as p
 from starmart.plans import quality as q
 from starmart.plans import ratings as r
+from starmart.plans import refresh as u
+from starmart.plans import title_dump as t
 from starmart.plans import warehouse as w
 from starmart.streaming import feed_stream as s
 
@@ -105,6 +107,11 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_collaboration_quantiles": f.approx_collaboration_quantiles_query,
     "rating_feed_latest_stream": s.rating_feed_latest_stream,
     "monthly_vote_growth": s.monthly_vote_growth,
+    "series_profile": r.series_profile_query,
+    "title_rating_history": f.title_rating_history,
+    "load_title_dump": t.load_title_dump,
+    "refresh_warehouse": u.refresh_warehouse,
+    "published_warehouse_audit": j.published_warehouse_audit,
     "ingest_raw_dumps": j.ingest_raw_dumps,
     "build_warehouse": j.build_warehouse,
     "publish_warehouse": j.publish_warehouse,

@@ -14,7 +14,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every raw table of ``root`` as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
+    for t in [*RAW_TABLES, "title_dump_lines"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
     return con
 

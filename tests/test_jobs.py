@@ -13,6 +13,7 @@ from starmart.plans import feed, jobs
 from starmart.schemas import RAW_SCHEMAS
 from starmart.sources.catalog import RawTables
 from starmart.sources.sinks import CSV_FORMAT, CatalogSink, export_csv, path_exists
+from starmart.sources.versions import current_version, replace_table
 
 
 def test_publish_modes(spark, tmp_path):
@@ -78,7 +79,7 @@ def test_reports_are_sorted_with_header(spark, tmp_path):
 def test_merge_is_idempotent_and_redirects_leave_no_old_ids(spark, tiny, tmp_path):
     raw = RawTables(spark, tiny)
     table = str(tmp_path / "ratings")
-    raw.title_ratings.write.parquet(table)
+    replace_table(table, raw.title_ratings)
     once = feed.merge_ratings_in_place(spark, table, raw.rating_feed).orderBy("tconst").collect()
     twice = feed.merge_ratings_in_place(spark, table, raw.rating_feed).orderBy("tconst").collect()
     assert once == twice
