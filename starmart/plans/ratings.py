@@ -61,14 +61,16 @@ def rating_measures(rated: DataFrame, by: list[str]) -> DataFrame:
 
     avg_rating is the mean over credit rows (so weighted by crew size),
     corrected_votes counts each episode's votes once, unique_episodes counts
-    distinct episodes; fact_rows is the number of credit rows.
+    distinct episodes; fact_rows is the number of credit rows. The credits are
+    read once: first summed up per episode, then per group.
     """
-    base = rated.groupBy(*by).agg(exact_mean("average_rating").alias("avg_rating"),
-                                  F.countDistinct("sk_episode").alias("unique_episodes"),
-                                  F.count(F.lit(1)).alias("fact_rows"))
-    votes = sum_at_grain(rated, by, "sk_episode", "num_votes", "corrected_votes")
-    return base.join(votes, by).select(*by, "avg_rating", F.col("corrected_votes").cast("long"), "unique_episodes",
-                                       "fact_rows")
+    per_episode = rated.groupBy(*by, "sk_episode").agg(
+        F.sum(tenths("average_rating")).alias("_tenths"), F.count("average_rating").alias("_ratings"),
+        F.max("num_votes").alias("_votes"), F.count(F.lit(1)).alias("_rows"))
+    return per_episode.groupBy(*by).agg(
+        mean_of_tenths(F.sum("_tenths"), F.sum("_ratings")).alias("avg_rating"),
+        F.sum("_votes").cast("long").alias("corrected_votes"), F.count("sk_episode").alias("unique_episodes"),
+        F.sum("_rows").alias("fact_rows"))
 
 
 def rating_measures_by_year(rated: DataFrame) -> DataFrame:
@@ -206,11 +208,7 @@ def profession_weighted_votes(fact_ratings: DataFrame, bridge_profession_group:
 
 def genre_ratings(fact_ratings: DataFrame, bridge_genres: DataFrame, dim_genres: DataFrame) -> DataFrame:
     rows = fact_ratings.join(_genre_names(bridge_genres, dim_genres), "sk_genre_group")
-    base = rows.groupBy("genre_nm").agg(exact_mean("average_rating").alias("avg_rating"),
-                                        F.countDistinct("sk_episode").alias("unique_episodes"))
-    votes = sum_at_grain(rows, ["genre_nm"], "sk_episode", "num_votes", "corrected_votes")
-    return base.join(votes, "genre_nm").select("genre_nm", "avg_rating", "unique_episodes",
-                                               F.col("corrected_votes").cast("long"))
+    return rating_measures(rows, ["genre_nm"]).select("genre_nm", "avg_rating", "unique_episodes", "corrected_votes")
 
 
 def genre_vote_share(rated: DataFrame, bridge_genres: DataFrame, dim_genres: DataFrame) -> DataFrame:
@@ -227,22 +225,21 @@ def top_credited(fact_ratings: DataFrame, dim_profession: DataFrame, dim_person:
     """Best mean episode rating among people of the given professions with enough corrected votes."""
     keys = F.broadcast(dim_profession.where(F.col("profession_nm").isin(professions)).select("sk_profession"))
     rows = fact_ratings.join(keys, "sk_profession")
-    base = rows.groupBy("sk_person").agg(exact_mean("average_rating").alias("avg_rating"),
-                                         F.countDistinct("sk_episode").alias("episodes"))
-    votes = sum_at_grain(rows, ["sk_person"], "sk_episode", "num_votes", "total_votes")
-    kept = base.join(votes, "sk_person").where(F.col("total_votes") >= min_votes)
+    kept = (rating_measures(rows, ["sk_person"])
+            .withColumnsRenamed({"corrected_votes": "total_votes", "unique_episodes": "episodes"})
+            .where(F.col("total_votes") >= min_votes))
     top = top_n_per_group(kept, [], [F.desc("avg_rating"), F.desc("total_votes"), F.asc("sk_person")], n)
     return top.join(dim_person.select("sk_person", "primaryName"), "sk_person", "left").select(
-        F.col("rank").cast("int").alias("rank"), "sk_person", "primaryName", "avg_rating",
-        F.col("total_votes").cast("long").alias("total_votes"), "episodes")
+        F.col("rank").cast("int").alias("rank"), "sk_person", "primaryName", "avg_rating", "total_votes", "episodes")
 
 
 def length_rating_correlation(rated: DataFrame, bridge_genres: DataFrame, dim_genres: DataFrame) -> DataFrame:
     per_series = rated.groupBy("sk_title").agg(F.countDistinct("sk_episode").alias("x"),
                                                exact_mean("average_rating").alias("y"))
-    genres = bridge_genres.select("sk_title", "sk_genre").distinct().join(dim_genres, "sk_genre")
-    scoped = (per_series.select(F.lit("ALL").alias("scope"), "x", "y")
-              .unionByName(per_series.join(genres, "sk_title").select(F.col("genre_nm").alias("scope"), "x", "y")))
+    genres = (bridge_genres.select("sk_title", "sk_genre").join(dim_genres, "sk_genre")
+              .groupBy("sk_title").agg(F.collect_set("genre_nm").alias("genres")))
+    scopes = F.concat(F.array(F.lit("ALL")), F.coalesce("genres", F.array().cast("array<string>")))
+    scoped = per_series.join(genres, "sk_title", "left").select(F.explode(scopes).alias("scope"), "x", "y")
     return scoped.groupBy("scope").agg(F.count(F.lit(1)).alias("series"),
                                        safe_correlation("x", "y").alias("pearson_r"),
                                        safe_slope("x", "y").alias("slope"))
@@ -252,21 +249,21 @@ def jump_the_shark(rated: DataFrame, min_votes: int = 50000, drop: int = 2) -> D
     """Mean rating by episode number for heavily voted episodes, with the peak and first decline.
 
     ``drop`` is the decline in tenths of a point (2 = 0.2); comparisons use
-    exact sums of tenths.
+    exact sums of tenths. The windows go over one row per episode number.
     """
     rows = rated.where((F.col("num_votes") > min_votes) & F.col("episode_num").isNotNull())
     per = rows.groupBy("episode_num").agg(F.sum(tenths("average_rating")).alias("_s"),
                                           F.count(F.lit(1)).alias("_n"),
                                           F.countDistinct("sk_episode").alias("episodes"))
     per = per.withColumn("avg_rating", mean_of_tenths("_s", "_n"))
-    peak = per.agg(F.max(F.struct(F.col("avg_rating"), (-F.col("episode_num")).alias("neg"), "_s", "_n")).alias("p"))
-    peak_num = (-peak.select("p.neg").scalar()).cast("int")
-    peak_s, peak_n = peak.select("p._s").scalar(), peak.select("p._n").scalar()
+    numbers = Window.partitionBy(F.lit(0))
+    peak = F.max(F.struct("avg_rating", (-F.col("episode_num")).alias("neg"), "_s", "_n")).over(numbers)
+    per = per.withColumn("_p", peak).withColumn("peak_episode_num", (-F.col("_p.neg")).cast("int"))
     # avg <= peak - drop/10  <=>  s * peak_n <= (peak_s - drop * peak_n) * n
-    declined = (F.col("_s") * peak_n) <= (peak_s - F.lit(drop) * peak_n) * F.col("_n")
-    decline = per.where((F.col("episode_num") > peak_num) & declined).select(F.min("episode_num")).scalar()
-    return per.select("episode_num", "avg_rating", "episodes", peak_num.alias("peak_episode_num"),
-                      decline.cast("int").alias("decline_episode_num"))
+    declined = (F.col("_s") * F.col("_p._n")) <= (F.col("_p._s") - F.lit(drop) * F.col("_p._n")) * F.col("_n")
+    later = F.when((F.col("episode_num") > F.col("peak_episode_num")) & declined, F.col("episode_num"))
+    return per.select("episode_num", "avg_rating", "episodes", "peak_episode_num",
+                      F.min(later).over(numbers).cast("int").alias("decline_episode_num"))
 
 
 def season_length_impact(seasons: DataFrame) -> DataFrame:
@@ -280,11 +277,10 @@ def genre_weighted_votes(bridge_genres: DataFrame, ratings: DataFrame, dim_genre
     """Each credited series' votes split over its genres by bridge weight."""
     votes = ratings.select(F.col("tconst").alias("sk_title"), "numVotes")
     bridge = bridge_genres.select("sk_title", "sk_genre", "weight_factor_gen")
-    allocated = weighted_allocation(votes, bridge, "sk_title", "numVotes", "weight_factor_gen", ["sk_genre"],
-                                    "allocated_votes")
-    rated = votes.join(bridge, "sk_title").groupBy("sk_genre").agg(F.countDistinct("sk_title").alias("rated_series"))
-    return (allocated.join(rated, "sk_genre").join(dim_genres, "sk_genre")
-            .select("genre_nm", "sk_genre", "allocated_votes", "rated_series"))
+    per_series = weighted_allocation(votes, bridge, "sk_title", "numVotes", "weight_factor_gen", ["sk_genre", "sk_title"],
+                                     "votes")
+    return (per_series.groupBy("sk_genre").agg(F.sum("votes").alias("allocated_votes"), F.count("sk_title").alias("rated_series"))
+            .join(dim_genres, "sk_genre").select("genre_nm", "sk_genre", "allocated_votes", "rated_series"))
 
 
 def series_profile(dim_title: DataFrame, dim_filter: DataFrame, dim_episode: DataFrame, ratings: DataFrame,
