@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.buckets import bucketize
 from starmart.functions.numeric import mean_of_tenths, safe_correlation, safe_intercept, safe_slope, tenths
-from starmart.operators.modeling import sum_at_grain, weighted_allocation
+from starmart.operators.modeling import bridge_weights, sum_at_grain, weighted_allocation
 from starmart.operators.ranking import top_n_per_group
 from starmart.plans.warehouse import Warehouse
 
@@ -190,19 +190,22 @@ def engagement_by_era(seasons: DataFrame, dim_time: DataFrame) -> DataFrame:
 
 def profession_weighted_votes(fact_ratings: DataFrame, bridge_profession_group: DataFrame,
                               dim_profession: DataFrame) -> DataFrame:
-    """Votes of each episode credit split over the person's professions by bridge weight.
+    """Each episode's votes split evenly over its people, then over a person's professions by bridge weight.
 
-    Credits of people without bridge rows drop out; the allocated totals add up
-    to the votes of the credits that remain.
+    People without bridge rows take no part, so the allocated totals add up to
+    the votes of the episodes that have anyone else.
     """
     bridge = bridge_profession_group.select("sk_person", F.col("sk_profession").alias("bridge_profession"),
                                             "weight_factor_prf")
-    allocated = weighted_allocation(fact_ratings.select("sk_person", "num_votes"), bridge, "sk_person",
-                                    "num_votes", "weight_factor_prf", ["bridge_profession"], "allocated_votes")
-    people = (fact_ratings.select("sk_person").join(bridge, "sk_person")
-              .groupBy("bridge_profession").agg(F.countDistinct("sk_person").alias("people")))
+    people = (fact_ratings.join(bridge, "sk_person", "left_semi")
+              .groupBy("sk_episode", "sk_person").agg(F.max("num_votes").alias("votes")))
+    shares = bridge_weights(people, "sk_episode", "share").withColumn("votes", F.col("votes") * F.col("share"))
+    per_person = weighted_allocation(shares, bridge, "sk_person", "votes", "weight_factor_prf",
+                                     ["bridge_profession", "sk_person"], "votes")
+    allocated = per_person.groupBy("bridge_profession").agg(F.sum("votes").alias("allocated_votes"),
+                                                            F.count("sk_person").alias("people"))
     names = dim_profession.select(F.col("sk_profession").alias("bridge_profession"), "profession_nm")
-    return (allocated.join(people, "bridge_profession").join(names, "bridge_profession")
+    return (allocated.join(names, "bridge_profession")
             .select("profession_nm", F.col("bridge_profession").alias("sk_profession"), "allocated_votes", "people"))
 
 
