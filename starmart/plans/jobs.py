@@ -50,18 +50,20 @@ def quarantine_split(df: DataFrame, table: str) -> DataFrame:
 
 
 def ingest_tables(spark: SparkSession, frames: Mapping[str, DataFrame], out_root: str) -> DataFrame:
-    """Write typed bronze tables and quarantined rows; report rows read, loaded and quarantined."""
+    """Write typed tables and quarantined rows; report rows read, loaded and quarantined.
+
+    One pass over each table fills two folders below its own: ``outcome=loaded``, and ``outcome=quarantined`` with
+    the first rule that each row breaks. The counts are those of the stored rows.
+    """
     reports = []
     for table, df in frames.items():
-        bronze = table_path(out_root, f"bronze/{table}", "{name}")
-        quarantine = table_path(out_root, f"quarantine/{table}", "{name}")
-        tagged = quarantine_split(df, table)
-        tagged.where(F.col("broken_rule").isNull()).drop("broken_rule").write.mode("overwrite").parquet(bronze)
-        tagged.where(F.col("broken_rule").isNotNull()).write.mode("overwrite").parquet(quarantine)
-        reports.append(df.agg(F.count(F.lit(1)).alias("rows_read")).select(
-            F.lit(table).alias("table_name"), "rows_read",
-            _count(spark, bronze).scalar().alias("rows_loaded"),
-            _count(spark, quarantine).scalar().alias("rows_quarantined")))
+        path = table_path(out_root, table, "{name}")
+        outcome = F.when(F.col("broken_rule").isNull(), "loaded").otherwise("quarantined")
+        quarantine_split(df, table).withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+        stored = spark.read.schema("broken_rule string, outcome string").parquet(path)
+        reports.append(stored.agg(F.count(F.lit(1)).alias("rows_read"), F.count("broken_rule").alias("rows_quarantined")).select(
+            F.lit(table).alias("table_name"), "rows_read", (F.col("rows_read") - F.col("rows_quarantined")).alias("rows_loaded"),
+            "rows_quarantined"))
     return _union(reports)
 
 

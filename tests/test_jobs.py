@@ -56,7 +56,7 @@ def test_ingest_quarantines_rule_breakers_and_reruns_identically(spark, tmp_path
     first = jobs.ingest_tables(spark, frames, str(tmp_path)).first()
     second = jobs.ingest_tables(spark, frames, str(tmp_path)).first()
     assert (first.rows_read, first.rows_loaded, first.rows_quarantined) == (5, 2, 3) == tuple(second[1:])
-    held = {r.broken_rule for r in spark.read.parquet(f"{tmp_path}/quarantine/title_ratings").collect()}
+    held = {r.broken_rule for r in spark.read.parquet(f"{tmp_path}/title_ratings/outcome=quarantined").collect()}
     assert held == {"check:title_ratings.averageRating", "check:title_ratings.numVotes", "not_null:title_ratings.tconst"}
 
 
