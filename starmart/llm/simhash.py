@@ -147,20 +147,34 @@ def _small_bucket_links(values: np.ndarray, bucket: np.ndarray, radius: int) ->
 
 
 def _large_bucket_links(values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect every local group of one bucket: each row queries the rows not yet reached."""
-    rest, links = np.arange(len(values)), []
-    while len(rest) > 1:
-        queue, rest = [int(rest[0])], rest[1:]
-        while queue and len(rest):
+    """Links that connect every local group of one bucket: each row queries the rows that no group has reached yet.
+
+    The planes serve many queries; they are built anew once half of their rows have been reached.
+    """
+    rest, queue, links = np.arange(len(values)), [], []
+    while len(rest):
+        planes, reached, first = to_planes(values[rest]), np.zeros(len(rest), bool), 0
+        waiting = to_planes(np.ones(len(rest), np.uint64))[0]
+        left = len(rest)
+        while 2 * left > len(rest):
+            if not queue:  # the last group is complete, so the next row begins one
+                while reached[first]:
+                    first += 1
+                queue.append(int(rest[first]))
+                reached[first] = True
+                waiting[first // 64] ^= np.uint64(1 << first % 64)
+                left -= 1
             query = queue.pop()
-            planes = to_planes(values[rest])
             ones = [~np.uint64(0) if int(values[query]) >> j & 1 else np.uint64(0) for j in range(BITS)]
-            alive = np.full(planes.shape[1], ~np.uint64(0))
-            near = to_lanes(within_radius(lambda j: planes[j] ^ ones[j], alive, radius), len(rest))
-            if len(near):
-                links.append((rest[near], np.full(len(near), query)))
-                queue += rest[near].tolist()
-                rest = np.delete(rest, near)
+            near = within_radius(lambda j: planes[j] ^ ones[j], waiting, radius)
+            lanes = to_lanes(near, len(rest))
+            if len(lanes):
+                links.append((rest[lanes], np.full(len(lanes), query)))
+                queue += rest[lanes].tolist()
+                reached[lanes] = True
+                waiting ^= near
+                left -= len(lanes)
+        rest = rest[~reached]
     if not links:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     a, b = (np.concatenate(x) for x in zip(*links))
