@@ -6,6 +6,8 @@ candidate block once, in a task of its own. There, each term's postings are
 scattered, times the queries' weights, into a dense array of scores; a
 partition selection keeps the best of the block, and a last ranking merges the
 blocks. Both blocks are bounded, so memory is too, whatever the number of rows.
+Query blocks are large, because candidates are sent once to each of them; their
+scores are computed for a few hundred queries at a time.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from starmart.operators.ranking import top_n_per_group
 from starmart.session import ensure_checkpoint_dir
 
+#: Queries whose scores are held at the same time.
+SCORED_QUERIES = 512
 RESULT = "query_id long, vec_id long, score long"
 
 
@@ -62,9 +66,10 @@ def block_scores(queries: pa.Table, candidates: pa.Table) -> np.ndarray:
 def _best_of_blocks(k: int):
     def best(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         out = [[], [], []]
-        if queries.num_rows and candidates.num_rows:
-            scores, ids = block_scores(queries, candidates), candidates["vec_id"].to_numpy()
-            for query_id, row in zip(queries["vec_id"].to_numpy(), scores):
+        ids = candidates["vec_id"].to_numpy()
+        for at in range(0, queries.num_rows if candidates.num_rows else 0, SCORED_QUERIES):
+            part = queries.slice(at, SCORED_QUERIES)
+            for query_id, row in zip(part["vec_id"].to_numpy(), block_scores(part, candidates)):
                 keep = np.flatnonzero(ids != query_id)
                 if len(keep) > k:
                     least = np.partition(row[keep], len(keep) - k)[len(keep) - k]
@@ -78,7 +83,7 @@ def _best_of_blocks(k: int):
     return best
 
 
-def top_k(queries: DataFrame, candidates: DataFrame, k: int, query_rows: int = 512,
+def top_k(queries: DataFrame, candidates: DataFrame, k: int, query_rows: int = 8192,
           candidate_rows: int = 8192) -> DataFrame:
     """(query_id, rank, vec_id, score): the k candidates with the largest inner product for each query.
 
