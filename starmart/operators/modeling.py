@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.lists import json_string_list, split_list
@@ -24,6 +24,11 @@ def explode_list(df: DataFrame, col: str, out: str, sep: str = ",") -> DataFrame
     return df.withColumn(out, F.explode(split_list(col, sep)))
 
 
+def list_weight(col: str, sep: str = ",") -> Column:
+    """Weight of each row that ``explode_list`` makes of a list: 1 / its length, without counting the rows."""
+    return F.lit(1.0) / F.size(split_list(col, sep))
+
+
 def value_dimension(values: DataFrame, col: str, prefix: str, name_col: str, key_col: str) -> DataFrame:
     """Distinct values of ``col`` keyed ``prefix`` + 1..n in code-point order."""
     ranked = dense_rank_keys(values, col, "_n")

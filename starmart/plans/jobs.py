@@ -19,7 +19,9 @@ from starmart.schemas import CATALOGUE_TABLES, INGEST_CHECK_RULES, RAW_SCHEMAS,
 from starmart.session import work_root
 from starmart.sources.catalog import RawTables, table_path
 from starmart.sources.sinks import CSV_FORMAT, CatalogSink, export_csv, path_exists
-from starmart.sources.tsv import read_tsv, write_tsv
+from starmart.sources.tsv import dump_path, read_tsv, write_tsv
+
+DAMAGED = "damaged_line"
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
@@ -44,8 +46,14 @@ def ingest_rules(table: str) -> list[tuple[str, F.Column]]:
 
 
 def quarantine_split(df: DataFrame, table: str) -> DataFrame:
-    """Tag every row with the first rule it breaks (``broken_rule``), NULL if none."""
-    broken = F.coalesce(*[F.when(~ok, F.lit(name)) for name, ok in ingest_rules(table)], F.lit(None).cast("string"))
+    """Tag every row with the first rule it breaks (``broken_rule``), NULL if none.
+
+    A row with a ``damaged_line`` breaks the rule ``format``, whatever could be read of it.
+    """
+    rules = ingest_rules(table)
+    if DAMAGED in df.columns:
+        rules = [(f"format:{table}", F.col(DAMAGED).isNull()), *rules]
+    broken = F.coalesce(*[F.when(~ok, F.lit(name)) for name, ok in rules], F.lit(None).cast("string"))
     return df.withColumn("broken_rule", broken)
 
 
@@ -75,9 +83,11 @@ def ingest_raw_dumps(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_tsv_dumps(spark: SparkSession, dump_root: str, out_root: str,
                      tables: Sequence[str] = CATALOGUE_TABLES) -> DataFrame:
-    """The same load from public tab-separated dumps (``<name.with.dots>.tsv/data.tsv``)."""
-    frames = {t: read_tsv(spark, f"{dump_root.rstrip('/')}/{t.replace('_', '.')}.tsv/data.tsv", RAW_SCHEMAS[t])
-              for t in tables}
+    """The same load from public tab-separated dumps (``<name.with.dots>.tsv/data.tsv``).
+
+    Lines with missing or surplus fields, or with text where a number belongs, are quarantined whole.
+    """
+    frames = {t: read_tsv(spark, dump_path(dump_root, t), RAW_SCHEMAS[t], DAMAGED) for t in tables}
     return ingest_tables(spark, frames, out_root)
 
 

@@ -107,13 +107,15 @@ def _perf_by_genre_year(perf: DataFrame, dim_genres: DataFrame, dim_time: DataFr
             .join(dim_time.select("sk_time", "year"), "sk_time"))
 
 
-def genre_rating_pivot(matrix: DataFrame, genres: list[str] | None = None) -> DataFrame:
-    """``genre_rating_matrix`` in wide form: one row per year, one mean-rating column per genre.
+def season_rating_pivot(perf: DataFrame, dim_genres: DataFrame, dim_time: DataFrame,
+                        genres: list[str] | None = None) -> DataFrame:
+    """Mean season rating with one row per year and one column per genre, for dashboards.
 
-    Pass ``genres`` to fix the columns; otherwise Spark finds the distinct
-    genres first, a small vocabulary.
+    Columns are lower-case, so that spellings of one genre share a column. Pass ``genres`` to fix the columns;
+    otherwise Spark finds the distinct genres first, a small vocabulary.
     """
-    return matrix.groupBy("year").pivot("genre_nm", genres).agg(F.first("mean_rating"))
+    rows = _perf_by_genre_year(perf, dim_genres, dim_time).withColumn("genre", F.lower("genre_nm"))
+    return rows.groupBy("year").pivot("genre", genres).agg(exact_mean("avg_rating"))
 
 
 def genre_rating_matrix(perf: DataFrame, dim_genres: DataFrame, dim_time: DataFrame) -> DataFrame:
@@ -286,14 +288,43 @@ def genre_weighted_votes(bridge_genres: DataFrame, ratings: DataFrame, dim_genre
             .join(dim_genres, "sk_genre").select("genre_nm", "sk_genre", "allocated_votes", "rated_series"))
 
 
-def series_profile(dim_title: DataFrame, dim_filter: DataFrame, dim_episode: DataFrame, ratings: DataFrame,
-                   akas: DataFrame) -> DataFrame:
-    """One row per credited series: title data, people, seasons, episodes, own and episode ratings, release regions.
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """(id, numVotes, averageRating) per title; one rated twice counts with the row of most votes, then the higher rating."""
+    return (ratings.groupBy(F.col("tconst").alias("id")).agg(F.max(F.struct("numVotes", "averageRating")).alias("r"))
+            .select("id", "r.numVotes", "r.averageRating"))
+
+
+def series_rating_estimate(dim_filter: DataFrame, dim_episode: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Each credited series' own rating, and an estimate (0 to 10) that never looks at it.
 
-    A title that is rated twice counts with the row of most votes, then the higher rating.
+    The estimate lies on the least-squares line from mean episode rating to series rating through all other series
+    that have both. A series without rated episodes gets the mean rating of the others. With no others to learn from, the
+    episodes' mean stands in, or else 5. All sums are exact integers, so a series taken out of them leaves no trace.
     """
-    rated = (ratings.groupBy(F.col("tconst").alias("id")).agg(F.max(F.struct("numVotes", "averageRating")).alias("r"))
-             .select("id", "r.numVotes", "r.averageRating"))
+    rated = current_ratings(ratings)
+    own = rated.select(F.col("id").alias("sk_title"), F.col("averageRating").alias("known_rating"))
+    episodes = (dim_episode.join(rated, F.col("sk_episode") == F.col("id")).groupBy("sk_title")
+                .agg(F.round(F.avg(tenths("averageRating")) * 10).cast("long").alias("x")))
+    series = (dim_filter.select("sk_title").distinct().join(own, "sk_title", "left").join(episodes, "sk_title", "left")
+              .withColumn("y", tenths("known_rating")))
+    x, y = F.col("x"), F.col("y")
+    both = F.when(x.isNotNull() & y.isNotNull(), 1)
+    terms = {"n": both, "x": both * x, "y": both * y, "xx": both * x * x, "xy": both * x * y,
+             "rated": F.when(y.isNotNull(), 1), "all_y": y}
+    terms = {name: F.coalesce(term.cast("long"), F.lit(0).cast("long")) for name, term in terms.items()}
+    totals = series.agg(F.struct(*[F.sum(term).alias(name) for name, term in terms.items()])).scalar()
+    others = series.withColumn("total", totals).select("sk_title", "known_rating", F.col("x").alias("at"), *[
+        (F.col(f"total.{name}") - term).cast("double").alias(name) for name, term in terms.items()])
+    slope = F.expr("(n * xy - x * y) / nullif(n * xx - x * x, 0)")
+    line = (F.col("y") + slope * (F.col("n") * F.col("at") - F.col("x"))) / F.expr("nullif(n, 0)")
+    estimate = F.coalesce(line / 10, F.expr("all_y / nullif(rated, 0)") / 10, F.col("at") / 100, F.lit(5.0))
+    return others.select("sk_title", "known_rating", F.greatest(F.lit(0.0), F.least(F.lit(10.0), estimate)).alias("estimated_rating"))
+
+
+def series_profile(dim_title: DataFrame, dim_filter: DataFrame, dim_episode: DataFrame, ratings: DataFrame,
+                   akas: DataFrame) -> DataFrame:
+    """One row per credited series: title data, people, seasons, episodes, own and episode ratings, release regions."""
+    rated = current_ratings(ratings)
     people = dim_filter.groupBy("sk_title").agg(F.countDistinct("sk_person").alias("participants"))
     episodes = (dim_episode.join(rated, F.col("sk_episode") == F.col("id"), "left").groupBy("sk_title")
                 .agg(F.countDistinct("sk_season").alias("seasons"), F.count(F.lit(1)).alias("episodes"),
@@ -414,6 +445,16 @@ def genre_weighted_votes_query(spark: SparkSession, root: str) -> DataFrame:
     return genre_weighted_votes(wh.bridge_genres, wh.raw.title_ratings, wh.dim_genres)
 
 
+def season_rating_pivot_query(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return season_rating_pivot(wh.fact_series_performance, wh.dim_genres, wh.dim_time)
+
+
+def series_rating_estimate_query(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return series_rating_estimate(wh.dim_filter, wh.dim_episode, wh.raw.title_ratings)
+
+
 def series_profile_query(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return series_profile(wh.dim_title, wh.dim_filter, wh.dim_episode, wh.raw.title_ratings, wh.raw.title_akas)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.buckets import bucketize
 from starmart.functions.numeric import half_even_ratio, rint_round, tenths
-from starmart.operators.modeling import bridge_weights, explode_json_list, explode_list, value_dimension
+from starmart.operators.modeling import bridge_weights, explode_json_list, explode_list, list_weight, value_dimension
 from starmart.operators.ranking import dense_group_key, dense_rank_keys
 from starmart.session import work_root
 from starmart.sources.catalog import RawTables, table_path
@@ -210,15 +210,16 @@ class Warehouse:
     @_table
     def bridge_profession_group(self) -> DataFrame:
         """People in scope to their professions, weighted 1 / professions of the person."""
-        named = self.raw.name_basics.where(F.col("primaryProfession").isNotNull()).select("nconst", "primaryProfession")
+        named = self.raw.name_basics.where(F.col("primaryProfession").isNotNull()).select(
+            "nconst", "primaryProfession", list_weight("primaryProfession").alias("weight_factor_prf"))
         groups = dense_rank_keys(named, "nconst", "_g")
         rows = (explode_list(named, "primaryProfession", "profession_nm")
                 .join(self._scope_people.withColumnRenamed("sk_person", "nconst"), "nconst", "left_semi"))
-        bridge = (rows.join(self.dim_profession, "profession_nm")
-                  .join(groups, "nconst")
-                  .select(F.col("nconst").alias("sk_person"), "sk_profession",
-                          F.concat(F.lit("p_grp_"), F.col("_g").cast("string")).alias("sk_profession_group")))
-        return bridge_weights(bridge, "sk_person", "weight_factor_prf")
+        return (rows.join(self.dim_profession, "profession_nm")
+                .join(groups, "nconst")
+                .select(F.col("nconst").alias("sk_person"), "sk_profession",
+                        F.concat(F.lit("p_grp_"), F.col("_g").cast("string")).alias("sk_profession_group"),
+                        "weight_factor_prf"))
 
     @_table
     def dim_person(self) -> DataFrame:
@@ -239,15 +240,16 @@ class Warehouse:
     @_table
     def bridge_genres(self) -> DataFrame:
         """Credited series to their genres, weighted 1 / genres of the series."""
-        tagged = self.series.where(F.col("genres").isNotNull()).select("tconst", "genres")
+        tagged = self.series.where(F.col("genres").isNotNull()).select(
+            "tconst", "genres", list_weight("genres").alias("weight_factor_gen"))
         groups = dense_rank_keys(tagged, "tconst", "_g")
         rows = (explode_list(tagged, "genres", "genre_nm")
                 .join(self._scope_titles.withColumnRenamed("sk_title", "tconst"), "tconst", "left_semi"))
-        bridge = (rows.join(self.dim_genres, "genre_nm")
-                  .join(groups, "tconst")
-                  .select(F.col("tconst").alias("sk_title"), "sk_genre",
-                          F.concat(F.lit("g_grp_"), F.col("_g").cast("string")).alias("sk_genre_group")))
-        return bridge_weights(bridge, "sk_title", "weight_factor_gen")
+        return (rows.join(self.dim_genres, "genre_nm")
+                .join(groups, "tconst")
+                .select(F.col("tconst").alias("sk_title"), "sk_genre",
+                        F.concat(F.lit("g_grp_"), F.col("_g").cast("string")).alias("sk_genre_group"),
+                        "weight_factor_gen"))
 
     # -- titles and roles ----------------------------------------------------------------
 

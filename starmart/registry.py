@@ -108,6 +108,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rating_feed_latest_stream": s.rating_feed_latest_stream,
     "monthly_vote_growth": s.monthly_vote_growth,
     "series_profile": r.series_profile_query,
+    "series_rating_estimate": r.series_rating_estimate_query,
+    "season_rating_pivot": r.season_rating_pivot_query,
     "title_rating_history": f.title_rating_history,
     "load_title_dump": t.load_title_dump,
     "refresh_warehouse": u.refresh_warehouse,

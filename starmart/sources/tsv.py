@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starmart.schemas import RAW_SCHEMAS
-
 TSV_READ_OPTIONS = {
     "sep": "\t",
     "header": "true",
@@ -37,9 +35,16 @@ TSV_WRITE_OPTIONS = {
 }
 
 
-def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a dump with a declared schema; nothing is inferred."""
-    return spark.read.schema(schema).options(**TSV_READ_OPTIONS).csv(path)
+def read_tsv(spark: SparkSession, path: str, schema: T.StructType, damaged: str | None = None) -> DataFrame:
+    """Read a dump with a declared schema; nothing is inferred.
+
+    ``damaged`` names an additional column for the whole text of each line that does not fit the schema.
+    """
+    reader = spark.read.options(**TSV_READ_OPTIONS)
+    if damaged:
+        schema = T.StructType([*schema.fields, T.StructField(damaged, T.StringType())])
+        reader = reader.option("columnNameOfCorruptRecord", damaged)
+    return reader.schema(schema).csv(path)
 
 
 def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -50,8 +55,3 @@ def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def dump_path(root: str, table: str) -> str:
     """Where the public dumps keep a table: ``<name.with.dots>.tsv/data.tsv``."""
     return f"{root.rstrip('/')}/{table.replace('_', '.')}.tsv/data.tsv"
-
-
-def read_raw_dump(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """One raw table from a folder of public dumps."""
-    return read_tsv(spark, dump_path(root, table), RAW_SCHEMAS[table])

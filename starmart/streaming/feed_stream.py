@@ -4,7 +4,8 @@ Both jobs are stateful streaming aggregations in update mode. Each micro-batch
 emits the new complete state of the keys it touched; the sink appends those
 rows to ``<target>/updates/batch_id=N`` (overwriting that one folder, so a batch
 replayed after a restart writes the same files again), and the table is read as
-the newest batch's row per key. Progress and aggregation state live in the
+the newest batch's row per key. ``compact_upsert_table`` stores that table as a
+snapshot, after which only newer batches are read beside it. Progress and aggregation state live in the
 checkpoint, so a stopped job resumes where it left off and no row is counted
 twice or lost.
 
@@ -23,6 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.schemas import RAW_SCHEMAS
 from starmart.functions.buckets import utc_month
 from starmart.session import work_root
+from starmart.sources.sinks import path_exists
+from starmart.sources.versions import current_version, replace_table
 
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -68,8 +71,19 @@ def monthly_growth_state(feed: DataFrame, lateness: str | None = None) -> DataFr
 
 
 def _batch_writer(target: str):
+    updates, started = f"{target.rstrip('/')}/updates", False
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/updates/batch_id={batch_id}")
+        nonlocal started
+        spark = batch.sparkSession
+        if not started and path_exists(spark, updates):
+            newest = spark.read.schema("batch_id long").parquet(updates).agg(F.max("batch_id")).first()[0]
+            if newest is not None and batch_id < newest:
+                raise ValueError(f"{target} holds batches up to {newest}, but the checkpoint begins at {batch_id}: "
+                                 "a stream without its checkpoint needs a new target")
+        started = True
+        batch.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+
     return write
 
 
@@ -88,12 +102,31 @@ def start_upsert_stream(state: DataFrame, target: str, checkpoint: str, availabl
     return writer.start()
 
 
-def read_upsert_table(spark: SparkSession, target: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The current table: for each key, its row from the newest batch that wrote it."""
-    updates = spark.read.schema(f"{schema}, batch_id long").parquet(f"{target.rstrip('/')}/updates")
+def _newest_rows(spark: SparkSession, target: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """For each key, its row from the newest batch that wrote it, with that ``batch_id``."""
+    target, schema = target.rstrip("/"), f"{schema}, batch_id long"
+    updates = spark.read.schema(schema).parquet(f"{target}/updates")
+    snapshot = current_version(spark, f"{target}/snapshots")
+    if snapshot is not None:
+        held = spark.read.schema(schema).parquet(snapshot)
+        through = held.agg(F.max("batch_id")).first()[0]
+        updates = updates.where(F.col("batch_id") > F.lit(-1 if through is None else through)).unionByName(held)
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]
     newest = updates.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], "_v.batch_id")
+
+
+def read_upsert_table(spark: SparkSession, target: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The current table: for each key, its row from the newest batch that wrote it."""
+    return _newest_rows(spark, target, keys, schema).drop("batch_id")
+
+
+def compact_upsert_table(spark: SparkSession, target: str, keys: Sequence[str], schema: str) -> None:
+    """Store the current table as a snapshot, so that readers skip the batches that it covers.
+
+    Run it while no stream writes to ``target``. Covered batches stay on disk, for the storage's own retention rules.
+    """
+    replace_table(f"{target.rstrip('/')}/snapshots", _newest_rows(spark, target, keys, schema))
 
 
 LATEST_SCHEMA = "tconst string, averageRating double, numVotes bigint, dump_ts timestamp, observations bigint"

@@ -13,6 +13,7 @@ from starmart.plans import feed, jobs
 from starmart.schemas import RAW_SCHEMAS
 from starmart.sources.catalog import RawTables
 from starmart.sources.sinks import CSV_FORMAT, CatalogSink, export_csv, path_exists
+from starmart.sources.tsv import dump_path, write_tsv
 from starmart.sources.versions import current_version, replace_table
 
 
@@ -60,6 +61,22 @@ def test_ingest_quarantines_rule_breakers_and_reruns_identically(spark, tmp_path
     assert held == {"check:title_ratings.averageRating", "check:title_ratings.numVotes", "not_null:title_ratings.tconst"}
 
 
+def test_dump_files_load_and_damaged_lines_are_set_aside(spark, tiny, tmp_path):
+    ratings = spark.read.parquet(f"{tiny}/title_ratings.parquet")
+    dump = dump_path(str(tmp_path / "dumps"), "title_ratings")
+    write_tsv(ratings, dump)
+    # Made-up damage: text instead of a number, a field too many and one too few.
+    lines = ["tt9000001\tgood\t12", "tt9000002\t7.5\t12\tmore", "tt9000003\t7.5"]
+    with open(f"{dump}/part-damaged.csv", "w", encoding="utf-8") as f:
+        f.write("\n".join(["tconst\taverageRating\tnumVotes", *lines, ""]))
+    out = str(tmp_path / "bronze")
+    report = jobs.ingest_tsv_dumps(spark, str(tmp_path / "dumps"), out, ["title_ratings"]).first()
+    known = jobs.ingest_tables(spark, {"title_ratings": ratings}, str(tmp_path / "known")).first()
+    assert (report.rows_read, report.rows_loaded) == (known.rows_read + 3, known.rows_loaded)
+    held = spark.read.parquet(f"{out}/title_ratings/outcome=quarantined").where("broken_rule = 'format:title_ratings'")
+    assert sorted(r.damaged_line for r in held.collect()) == lines
+
+
 def test_reports_are_sorted_with_header(spark, tmp_path):
     edges = spark.createDataFrame(
         [("Drama", "a", "b", 3, "A", "B"), ("Drama", "a", "c", 5, "A", None), ("Comedy", "b", "c", 1, "B", None),

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from starmart.plans import ratings
+from starmart.plans.ratings import series_rating_estimate, series_rating_estimate_query
 
 FACT = "sk_episode string, sk_person string, sk_profession string, sk_genre_group string, average_rating double, num_votes bigint"
 
@@ -52,3 +53,40 @@ def test_rating_queries_read_the_fact_once(spark, people, tmp_path):
                ratings.length_rating_correlation(fact, bridge, genres)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert len(re.findall("FileScan parquet", plan)) == 1, plan
+
+
+def test_estimates_come_from_the_other_series(spark):
+    episodes = spark.createDataFrame([(f"{s}-{n}", s) for s in "abcde" for n in (1, 2)], "sk_episode string, sk_title string")
+    credited = spark.createDataFrame([(s,) for s in "abcdefg"] + [("a",)], "sk_title string")
+    means = {"a": 4.0, "b": 5.0, "c": 6.0, "d": 8.0, "e": 9.5}
+    rows = [(f"{s}-{n}", m + d, 10) for s, m in means.items() for n, d in ((1, 0.5), (2, -0.5))]
+    own = {s: means[s] / 2 + 3 for s in "abcd"} | {"f": 9.0}  # on one line, but for f, which has no episodes
+
+    def estimates(own):
+        ratings = spark.createDataFrame(rows + [(s, r, 5) for s, r in own.items()], "tconst string, averageRating double, numVotes long")
+        return {r.sk_title: (r.known_rating, r.estimated_rating)
+                for r in series_rating_estimate(credited, episodes, ratings).collect()}
+
+    found = estimates(own)
+    assert {s: known for s, (known, _) in found.items()} == {s: own.get(s) for s in "abcdefg"}
+    assert [found[s][1] for s in "abcde"] == pytest.approx([means[s] / 2 + 3 for s in "abcde"])
+    assert found["f"][1] == pytest.approx(sum(own[s] for s in "abcd") / 4) and found["g"][1] == pytest.approx(sum(own.values()) / 5)
+    for s in own:
+        assert estimates(own | {s: 1.0})[s][1] == found[s][1] == estimates({k: v for k, v in own.items() if k != s})[s][1]
+    assert {s: e for s, (_, e) in estimates({}).items()} == means | {"f": 5.0, "g": 5.0}
+
+
+def test_estimates_of_rated_series_beat_their_mean(spark, small):
+    known = series_rating_estimate_query(spark, small).where("known_rating is not null")
+    error, spread = known.selectExpr("sqrt(avg(pow(estimated_rating - known_rating, 2)))", "stddev_pop(known_rating)").first()
+    assert known.count() >= 100 and error <= 0.85 * spread
+
+
+def test_pivot_has_one_column_per_genre_whatever_its_spelling(spark):
+    perf = spark.createDataFrame([("g1", 1, 7.0), ("g2", 1, 8.0), ("g3", 1, 5.0), ("g3", 2, None)],
+                                 "sk_genre string, sk_time int, avg_rating double")
+    genres = spark.createDataFrame([("g1", "Drama"), ("g2", "drama"), ("g3", "War")], "sk_genre string, genre_nm string")
+    years = spark.createDataFrame([(1, 2001), (2, 2002)], "sk_time int, year int")
+    wide = ratings.season_rating_pivot(perf, genres, years).orderBy("year")
+    assert wide.columns == ["year", "drama", "war"]
+    assert [tuple(r) for r in wide.collect()] == [(2001, 7.5, 5.0), (2002, None, None)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from helpers import assert_same, duck
@@ -47,9 +49,16 @@ def test_latest_and_growth_survive_restart(spark, tiny, tmp_path):
     move_into(spark, staged[:2], inbox)
     first = fs.run_latest_ratings(spark, inbox, str(tmp_path / "t2"), str(tmp_path / "c2"), max_files_per_trigger=1)
     assert first.count() < expected_latest.shape[0] or len(staged) <= 2
+    fs.compact_upsert_table(spark, str(tmp_path / "t2"), ["tconst"], fs.LATEST_SCHEMA)
     move_into(spark, staged[2:], inbox)
     resumed = fs.run_latest_ratings(spark, inbox, str(tmp_path / "t2"), str(tmp_path / "c2"), max_files_per_trigger=1)
     assert_same(resumed.toPandas(), expected_latest)
+    fs.compact_upsert_table(spark, str(tmp_path / "t2"), ["tconst"], fs.LATEST_SCHEMA)
+    compacted = fs.read_upsert_table(spark, str(tmp_path / "t2"), ["tconst"], fs.LATEST_SCHEMA)
+    assert_same(compacted.toPandas(), expected_latest)
+    assert "PartitionFilters: [isnotnull(batch_id" in compacted._jdf.queryExecution().executedPlan().toString()
+    with pytest.raises(StreamingQueryException, match="needs a new target"):
+        fs.run_latest_ratings(spark, inbox, str(tmp_path / "t2"), str(tmp_path / "lost"), max_files_per_trigger=1)
 
     growth_inbox = str(tmp_path / "growth_inbox")
     move_into(spark, staged[:3], growth_inbox)
