@@ -3,8 +3,9 @@
 Documents are summed up to cells of one source, language and topic. Iterative
 proportional fitting scales the cells' token weights until the sums over each
 of the three match their targets. A cell's fitted tokens over its actual ones is
-the rate at which its documents are drawn; scaled so that the largest rate is
-one, rates are probabilities, and the expected mix of the sample is the wanted one.
+the rate at which its documents are drawn. Rates are scaled to the wanted amount
+of tokens. A cell too small for its part of that amount is taken whole, and the
+other cells make up for it in proportion, so a rare cell never limits the sample.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ TOPICS = (("contact", r"[A-Za-z0-9]@[A-Za-z0-9]"), ("licensing", r"[Ll]icensed?
           ("figures", r"[0-9]{3}"))
 #: Most cells whose rates are sent to every task.
 BROADCAST_CELLS = 1_000_000
+#: Samples are not made smaller than this: in a few documents chance outweighs any mix, and none at all might be drawn.
+LEAST_TOKENS = 10_000
 
 
 def topic_of(text: str, topics: Sequence[tuple[str, str]] = TOPICS) -> Column:
@@ -66,14 +69,33 @@ def fit_weights(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-4) -
     return fitted.select(*MARGINS, "tokens", "weight")
 
 
+def keep_probabilities(fitted: DataFrame, wanted: float) -> DataFrame:
+    """``fitted`` with ``keep_probability``, by which ``wanted`` tokens are drawn in proportion to ``weight``.
+
+    Cells that have less than their part are kept whole. Cells of weight 0 are left out, also where the others
+    together have less than the wanted amount.
+    """
+    scale, whole = 0.0, -1
+    while True:  # each step finds further whole cells or ends
+        full = F.col("weight") * scale >= F.col("tokens")
+        now = fitted.where("weight > 0").agg(F.count_if(full).alias("whole"), F.sum(F.when(full, F.col("tokens"))).alias("tokens"),
+                                             F.sum(F.when(~full, F.col("weight"))).alias("weight")).first()
+        if now.whole == whole or not now.weight:
+            break
+        whole, scale = now.whole, max(scale, (wanted - (now.tokens or 0.0)) / now.weight)
+    return fitted.withColumn("keep_probability", F.least(F.lit(1.0), F.col("weight") * scale / F.col("tokens")))
+
+
 def sample_mix(docs: DataFrame, targets: DataFrame | None = None, topics: Sequence[tuple[str, str]] = TOPICS,
-               seed: int = 0) -> DataFrame:
+               seed: int = 0, share: float = 0.25) -> DataFrame:
     """The drawn rows of ``docs`` with all their columns and ``keep_probability``.
 
     ``docs`` has doc_id, text, source and lang; ``targets`` (margin, value, target) defaults to
-    ``tempered_targets``. Tokens are words between spaces, one at least for each row, so empty texts can be
-    drawn too. A NULL source or language counts as the value ``unknown``. The draw depends on the id, the text
-    and ``seed``: repeated rows are drawn together, and a rerun draws the same ones.
+    ``tempered_targets``. About ``share`` of all tokens is drawn, or ``LEAST_TOKENS`` if that is more: the smaller
+    the sample, the fewer cells are too small for their part and the nearer the mix comes to the targets. Tokens
+    are words between spaces, one at least for each row, so empty texts can be drawn too. A NULL source or language
+    counts as the value ``unknown``. The draw depends on the id, the text and ``seed``: repeated rows are drawn
+    together, and a rerun draws the same ones.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     text = F.coalesce("doc.text", F.lit(""))
@@ -81,10 +103,9 @@ def sample_mix(docs: DataFrame, targets: DataFrame | None = None, topics: Sequen
                        F.coalesce("doc.lang", F.lit("unknown")).alias("lang"), topic_of("doc.text", topics).alias("topic"))
     tokens = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
     cells = rows.groupBy(*MARGINS).agg(F.sum(tokens).cast("double").alias("tokens")).checkpoint()
-    rates = (fit_weights(cells, tempered_targets(cells) if targets is None else targets)
-             .withColumn("rate", F.col("weight") / F.col("tokens")))
-    top = F.max("rate").over(Window.partitionBy(F.lit(0)))
-    kept = rates.select(*MARGINS, F.coalesce(F.col("rate") / F.nullif(top, F.lit(0.0)), F.lit(0.0)).alias("keep_probability"))
+    fitted = fit_weights(cells, tempered_targets(cells) if targets is None else targets)
+    wanted = max(share * (cells.agg(F.sum("tokens")).first()[0] or 0.0), LEAST_TOKENS)
+    kept = keep_probabilities(fitted, wanted).select(*MARGINS, "keep_probability")
     if cells.count() <= BROADCAST_CELLS:  # then a source with very many rows stays spread over the tasks
         kept = F.broadcast(kept)
     draw = F.pmod(F.xxhash64("doc.doc_id", "doc.text", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)

@@ -7,7 +7,7 @@ import random
 
 import corpus_pipeline
 from starmart.llm.contamination import contaminated, drop_contaminated
-from starmart.llm.mixture import fit_weights, sample_mix, tempered_targets
+from starmart.llm.mixture import fit_weights, keep_probabilities, sample_mix, tempered_targets
 from starmart.llm.repeats import document_repeats, repeated_passages
 
 
@@ -84,6 +84,23 @@ def test_mix_of_odd_rows(spark):
     assert sample_mix(docs.limit(0)).count() == 0
 
 
+def test_a_rare_cell_does_not_shrink_the_mix(spark):
+    rows = [(i, f"word{i} " * 40, "ab"[i % 4 == 0], "en") for i in range(2000)]
+    schema = "doc_id long, text string, source string, lang string"
+    before = sample_mix(spark.createDataFrame(rows, schema)).count()
+    drawn = sample_mix(spark.createDataFrame([*rows, (2000, "three short words", "c", None)], schema)).collect()
+    assert 420 < before < 580 and abs(len(drawn) - before) < 60
+    assert [r.keep_probability for r in drawn if r.doc_id == 2000] == [1.0]
+
+
+def test_wanted_tokens_are_met_with_small_cells_whole(spark):
+    cells = spark.createDataFrame([("a", 1000.0, 0.4), ("b", 100.0, 0.3), ("c", 10.0, 0.3), ("d", 90.0, 0.0)],
+                                  "source string, tokens double, weight double")
+    part = {r.source: r.keep_probability for r in keep_probabilities(cells, 300.0).collect()}
+    assert part == {"a": 0.19, "b": 1.0, "c": 1.0, "d": 0.0}
+    assert [r.keep_probability for r in keep_probabilities(cells, 1200.0).orderBy("source").collect()] == [1.0, 1.0, 1.0, 0.0]
+
+
 def test_pipeline_keeps_the_columns_and_filters(spark, small):
     given = spark.read.parquet(f"{small}/documents.parquet")
     result = corpus_pipeline.run(spark, small)
