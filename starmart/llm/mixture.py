@@ -51,9 +51,11 @@ def fit_weights(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-4) -
     for m in MARGINS:
         own = targets.where(F.col("margin") == m).select(F.col("value").alias("v"), F.col("target").alias("t"))
         present = cells.select(F.col(m).alias("v")).distinct().join(own, "v")
-        scaled = present.select("v", (F.col("t") / F.sum("t").over(Window.partitionBy(F.lit(0)))).alias(f"{m}_target"))
+        total = present.agg(F.sum("t")).first()[0] or None  # one number, so no task has to hold all values
+        scaled = present.select("v", (F.col("t") / F.lit(total).cast("double")).alias(f"{m}_target"))
         cells = cells.join(scaled, cells[m] == scaled["v"], "left").drop("v").fillna(0.0, [f"{m}_target"])
-    fitted = cells.withColumn("weight", F.col("tokens") / F.sum("tokens").over(Window.partitionBy(F.lit(0)))).checkpoint()
+    tokens = cells.agg(F.sum("tokens")).first()[0] or None
+    fitted = cells.withColumn("weight", F.col("tokens") / F.lit(tokens).cast("double")).checkpoint()
     gap, before = 1.0, float("inf")
     while gap > tolerance and gap < 0.99 * before:
         before, step = gap, fitted.withColumn("gap", F.lit(0.0))

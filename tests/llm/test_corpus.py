@@ -5,6 +5,8 @@ from __future__ import annotations
 import collections
 import random
 
+from pyspark.sql import Window
+
 import corpus_pipeline
 from starmart.llm.contamination import contaminated, drop_contaminated
 from starmart.llm.mixture import fit_weights, keep_probabilities, sample_mix, tempered_targets
@@ -76,6 +78,17 @@ def test_weights_match_every_margin(spark):
             assert abs(weight - wanted[margin, value]) < 2e-4
 
 
+def test_totals_of_all_cells_need_no_window(spark, monkeypatch):
+    """A window over a constant would put every cell into one task."""
+    asked, given = [], Window.partitionBy
+    monkeypatch.setattr(Window, "partitionBy", lambda *by: asked.append(by) or given(*by))
+    cells = spark.createDataFrame([("a", "en", "x", 3.0), ("b", "en", "x", 1.0)], "source string, lang string, topic string, tokens double")
+    targets = spark.createDataFrame([("source", "a", 1.0), ("source", "b", 1.0), ("source", "z", 2.0), ("lang", "en", 1.0),
+                                     ("topic", "x", 1.0)], "margin string, value string, target double")
+    assert {r.source: round(r.weight, 3) for r in fit_weights(cells, targets).collect()} == {"a": 0.5, "b": 0.5}
+    assert asked and all(isinstance(by, str) for key in asked for by in key)
+
+
 def test_mix_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, None), (2, "", "a", "en"), (2, "", "a", "en"), (None, "x y", "b", None)],
                                  "doc_id long, text string, source string, lang string")
