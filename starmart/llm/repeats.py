@@ -8,9 +8,10 @@ passage behind it (its key).
 
 Keys that only one document has are dropped. Where kept suffixes that follow
 each other in a document are all shared, the passage covers them, and only its
-first and last suffix are left to extend. These are sorted with the other
-documents' suffixes of the same key; each is compared with its neighbours, and
-the match is extended word by word to the left and to the right.
+first and last suffix are left to extend. Suffixes of the same key are sorted by
+the words behind them for the right end of a passage, and by the words before
+them, read backwards, for its left end. The longest match of a suffix is then
+with the nearest one of another document on either side.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ from starmart.session import ensure_checkpoint_dir
 MARKS = "array<struct<seq:int,pos:int,key:long>>"
 ORDER_WORDS = 5
 MIX = np.uint64(0x9E3779B97F4A7C15)
-SORT = ["key", "after", "before", "doc"]
+SORT = ["side", "key", "words", "doc", "pos"]
+LEFT, RIGHT = 0, 1
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -60,16 +62,19 @@ def kept_suffixes(text: str | None, span: int) -> list[dict]:
 
 
 def _contexts(span: int):
-    """The words behind and (reversed) before each asked position, as bytes that sort like the words' hashes."""
+    """The words behind or (reversed) before each asked position, as bytes that sort like the words' hashes."""
     def cut(texts: pd.Series, positions: pd.Series) -> pd.Series:
         out = []
         for text, asked in zip(texts, positions):
-            words = word_hashes(text).astype(">u4")
-            out.append([{"pos": m["pos"], "key": m["key"], "after": words[m["pos"]:m["pos"] + span].tobytes(),
-                         "before": words[max(0, m["pos"] - span):m["pos"]][::-1].tobytes()} for m in asked])
+            words, found = word_hashes(text).astype(">u4"), []
+            for m in asked:
+                at = m["pos"]
+                around = words[max(0, at - span):at][::-1] if m["side"] == LEFT else words[at:at + span]
+                found.append({"side": m["side"], "key": m["key"], "words": around.tobytes(), "pos": at})
+            out.append(found)
         return pd.Series(out)
 
-    return F.pandas_udf(cut, "array<struct<pos:int,key:long,after:binary,before:binary>>")
+    return F.pandas_udf(cut, "array<struct<side:int,key:long,words:binary,pos:int>>")
 
 
 def common_words(a: bytes, b: bytes) -> int:
@@ -80,54 +85,84 @@ def common_words(a: bytes, b: bytes) -> int:
     return int(np.argmax(np.frombuffer(a[:n], np.uint32) != np.frombuffer(b[:n], np.uint32)))
 
 
-def _compare_neighbours(next_rows: dict[int, tuple]):
-    """Longest match of each suffix with the one before or behind it; ``next_rows`` follow on each partition's last row."""
+def _match(a: tuple | None, b: tuple | None) -> int:
+    """Common words of two rows (side, key, words, doc); none if side or key differ."""
+    return common_words(a[2], b[2]) if a and b and a[:2] == b[:2] else 0
+
+
+def _other(rows: list[tuple], doc: int) -> tuple | None:
+    """The first of ``rows`` that is not of ``doc``."""
+    return next((row for row in rows if row[3] != doc), None)
+
+
+def _compare_sorted(before: dict[int, list[tuple]], behind: dict[int, list[tuple]]):
+    """Longest match of each sorted row with another document.
+
+    Rows between two others share at least what those share, so a match passes on through a document's own rows as
+    the least match on the way. ``before`` and ``behind`` hold the nearest rows, of two documents, around each partition.
+    """
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        previous = None  # a row and the match it has found so far
-
-        def step(row: tuple | None):
-            nonlocal previous
-            done, left, right = None, 0, 0
-            if previous is not None:
-                (doc, pos, key, after, before), best = previous
-                if row is not None and row[2] == key and row[0] != doc:
-                    right, left = common_words(after, row[3]), common_words(before, row[4])
-                done = (doc, pos, *max(best, (left, right), key=sum))
-            previous = None if row is None else (row, (left, right))
-            return done
-
-        part = None
+        run, last, part = [], None, None  # run: rows of one document that wait for the next row of another one
+
+        def finished(down: int) -> Iterator[tuple]:
+            for side, doc, pos, up, joint in reversed(run):
+                yield side, doc, pos, max(up, down)
+                down = min(down, joint)
+            run.clear()
+
         for batch in batches:
-            part = int(batch["part"].iloc[0]) if len(batch) else part
-            rows = zip(*(batch[c] for c in ("doc", "pos", "key", "after", "before")))
-            yield pd.DataFrame([r for r in map(step, rows) if r], columns=["doc", "pos", "left", "right"])
-        if previous is not None:
-            yield pd.DataFrame([step(next_rows.get(part))], columns=["doc", "pos", "left", "right"])
+            found = []
+            for part, side, key, words, doc, pos in zip(*(batch[c] for c in ("part", *SORT))):
+                row = (side, key, words, doc)
+                joint = _match(last, row)
+                if last is None:
+                    up = _match(_other(before[part], doc), row)
+                elif last[3] != doc or not joint:
+                    found += finished(joint)
+                    up = joint
+                else:
+                    up = min(run[-1][3], joint)
+                run.append((side, doc, pos, up, joint))
+                last = row
+            yield pd.DataFrame(found, columns=["side", "doc", "pos", "n"])
+        if run:
+            yield pd.DataFrame(finished(_match(last, _other(behind[part], last[3]))), columns=["side", "doc", "pos", "n"])
 
     return compare
 
 
+def _around(parts: list[int], edges: dict[int, list[tuple]]) -> dict[int, list[tuple]]:
+    """For each partition, the nearest rows of two documents in the ones that come earlier in ``parts``."""
+    nearest, out = [], {}
+    for part in parts:
+        out[part] = nearest
+        rows = edges[part] + nearest
+        nearest = [rows[0], *filter(None, [_other(rows, rows[0][3])])]
+    return out
+
+
 def _extended(suffixes: DataFrame) -> DataFrame:
-    """(doc, pos, left, right) of each suffix, with one sort over all of them that also splits hot keys."""
+    """(side, doc, pos, n) of each suffix, with one sort over all of them that also splits hot keys."""
     ordered = (suffixes.repartitionByRange(*SORT).sortWithinPartitions(*SORT)
                .withColumn("part", F.spark_partition_id()).checkpoint())
-    # One row per partition: the first one, which is the neighbour of the last row of the partition before.
-    firsts = ordered.groupBy("part").agg(F.min(F.struct(*SORT, "pos")).alias("row")).orderBy("part").collect()
-    rows = [(r.part, (r.row.doc, r.row.pos, r.row.key, bytes(r.row.after), bytes(r.row.before))) for r in firsts]
-    next_rows = {part: row for (part, _), (_, row) in zip(rows, rows[1:])}
-    first_rows = {part: row for part, row in rows}
-    last = (ordered.groupBy("part").agg(F.max(F.struct(*SORT, "pos")).alias("row")).collect())
-    found = ordered.mapInPandas(_compare_neighbours(next_rows), "doc long, pos int, left int, right int")
-    # The first row of a partition also has the last row of the partition before as neighbour.
-    ends = {r.part: r.row for r in last}
-    extra, before = [], None
-    for part in sorted(first_rows):
-        doc, pos, key, after, prior = first_rows[part]
-        if before is not None and ends[before].key == key and ends[before].doc != doc:
-            extra.append((doc, pos, common_words(prior, bytes(ends[before].before)),
-                          common_words(after, bytes(ends[before].after))))
-        before = part
-    return found.unionByName(suffixes.sparkSession.createDataFrame(extra, "doc long, pos int, left int, right int"))
+    # Two rows at each end of a partition: the outermost one, and the next one with its key from another document.
+    row = F.struct(*SORT)
+    ends = ordered.groupBy("part").agg(F.min(row).alias("first"), F.max(row).alias("last"))
+
+    def next_to(end: str):
+        return F.when((F.col("side") == F.col(f"{end}.side")) & (F.col("key") == F.col(f"{end}.key"))
+                      & (F.col("doc") != F.col(f"{end}.doc")), row)
+
+    edges = (ordered.join(F.broadcast(ends), "part").groupBy("part")
+             .agg(F.first("first"), F.min(next_to("first")), F.first("last"), F.max(next_to("last"))).orderBy("part").collect())
+
+    def plain(*rows) -> list[tuple]:
+        return [(r.side, r.key, bytes(r.words), r.doc) for r in rows if r]
+
+    parts = [e[0] for e in edges]
+    before = _around(parts, {e[0]: plain(e[3], e[4]) for e in edges})
+    behind = _around(parts[::-1], {e[0]: plain(e[1], e[2]) for e in edges})
+    return ordered.mapInPandas(_compare_sorted(before, behind), "side int, doc long, pos int, n int")
 
 
 def repeated_passages(docs: DataFrame, span: int = 50) -> DataFrame:
@@ -158,12 +193,17 @@ def repeated_passages(docs: DataFrame, span: int = 50) -> DataFrame:
     runs = (in_doc.select("doc_id", "doc", F.posexplode("marks").alias("i", "m"))
             .groupBy("doc", (F.col("m.seq") - F.col("i")).alias("run"))
             .agg(F.min("doc_id").alias("doc_id"), F.min("m").alias("first"), F.max("m").alias("last")).checkpoint())
-    end_keys = stored(runs.select(F.explode(F.array("first.key", "last.key")).alias("key")).distinct(), "ends")
-    asked = (kept.join(end_keys, "key", "left_semi").groupBy("doc").agg(F.collect_set(F.struct("pos", "key")).alias("asked")))
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(f"{end}.key").alias("key")) for side, end in ((LEFT, "first"), (RIGHT, "last"))])
+    end_keys = stored(runs.select(F.explode(sides).alias("end")).select("end.*").groupBy("key").agg(F.collect_set("side").alias("sides")),
+                      "ends")
+    asked = (kept.join(end_keys, "key").select("doc", "pos", "key", F.explode("sides").alias("side"))
+             .groupBy("doc").agg(F.collect_set(F.struct("pos", "key", "side")).alias("asked")))
     suffixes = (keyed.select("doc", "text").join(asked, "doc")
                 .select("doc", F.explode(_contexts(span)("text", "asked")).alias("s")).select("doc", "s.*"))
-    longest = (_extended(suffixes).groupBy("doc", "pos").agg(F.max(F.struct(F.col("left") + F.col("right"), "left", "right")).alias("m"))
-               .select("doc", "pos", "m.left", "m.right").checkpoint())
+    # The shared key belongs to the passage in any case.
+    longest = (_extended(suffixes).groupBy("doc", "pos")
+               .agg(F.max(F.when(F.col("side") == LEFT, F.col("n"))).alias("left"),
+                    F.greatest(F.max(F.when(F.col("side") == RIGHT, F.col("n"))), F.lit(span - span // 2 + 1)).alias("right")).checkpoint())
     ends = runs.select("doc_id", "doc", F.col("first.pos").alias("first"), F.col("last.pos").alias("last"))
     return (ends.join(longest.select("doc", F.col("pos").alias("first"), "left"), ["doc", "first"])
             .join(longest.select("doc", F.col("pos").alias("last"), "right"), ["doc", "last"])

@@ -51,6 +51,25 @@ def test_passage_ends_are_exact(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_repeated_inside_a_document_keep_their_ends(spark):
+    """Rows of the same document, or with other words before them, stand between the two that share the passage."""
+    rng = random.Random(5)
+    fresh = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    shared = fresh(60)
+    own = [w for _ in range(6) for w in shared + fresh(9)]
+    rows = [(1, own), (2, fresh(11) + shared + fresh(4))]
+    half = fresh(90)
+    rows += [(3, half), (4, fresh(3) + half[:70] + fresh(30))] + [(i, fresh(8) + half[25:90] + fresh(5)) for i in range(5, 12)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    given = spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in ("1", "40"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        found = {(r.doc_id, r.start_word, r.end_word) for r in repeated_passages(docs).collect()}
+        spark.conf.set("spark.sql.shuffle.partitions", given)
+        assert {f for f in found if f[0] < 3} == {(1, 69 * k, 69 * k + 60) for k in range(6)} | {(2, 11, 71)}
+        assert {f for f in found if f[0] > 2} == {(3, 0, 90), (4, 3, 73)} | {(i, 8, 73) for i in range(5, 12)}
+
+
 ITEM = "if Anna buys 12 apples and gives 5 km of rope to Bob then how many apples does Anna have when 12 are gone"
 
 
