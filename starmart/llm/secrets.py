@@ -60,8 +60,9 @@ def classify_secrets(docs: DataFrame, owner: str = "source", repository: str = "
     """(row_id, doc_id, text_hash, spans) for every row of ``docs``, which has doc_id, text and the two named columns.
 
     ``spans`` holds kind, start, end (exclusive, in code points), value (a hash), owners, repositories and
-    live, by start and kind. ``live`` means at most ``max_owners`` and ``max_repositories`` have the value; a NULL
-    owner or repository adds none. ``key`` spans appear only if live. NULL and empty texts have no spans, and
+    live, by start and kind. A value of a single owner is ``live`` however often it is repeated; one that several or
+    no known owners have is so if at most ``max_owners`` and ``max_repositories`` have it. A NULL owner or repository
+    adds none. ``key`` spans appear only if live. NULL and empty texts have no spans, and
     repeated rows each give a row.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -71,7 +72,7 @@ def classify_secrets(docs: DataFrame, owner: str = "source", repository: str = "
     single = found.select("row_id", "owner", "repository", F.explode("found").alias("c"))
     shared = (single.groupBy(F.col("c.value").alias("value"))
               .agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories")))
-    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    live = (F.col("owners") == 1) | ((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
     kind = F.element_at(F.array(*map(F.lit, KINDS)), F.col("c.kind_no") + 1)
     judged = (single.select("row_id", "c", F.col("c.value").alias("value")).join(shared, "value")
               .where(live | (F.col("c.kind_no") < len(BASE_KINDS)))
