@@ -13,6 +13,8 @@ All of it is SQL expressions and joins on window hashes.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,31 +23,78 @@ from starmart.session import ensure_checkpoint_dir
 WINDOW = 5
 #: Marks in front of the value of a slot; private-use characters, which texts don't contain.
 NAME, NUMBER, UNIT = "", "", ""
+#: The same for a capitalised word that no small letter precedes: a name, or the first word of a sentence.
+CAPITAL = "\uf8f0"
 UNITS = ("km|cm|mm|kg|mg|ml|mph|kmh|miles?|met(?:er|re)s?|grams?|lit(?:er|re)s?|pounds?|ounces?|inch(?:es)?|feet|foot|"
          "seconds?|minutes?|hours?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent|[mglsh]")
-#: (pattern, replacement): a name is a capitalised word after a small letter, a unit follows a number.
+#: (pattern, replacement): a name is a capitalised word after a small letter, a unit follows a number, and a number
+#: includes its separators.
 SLOTS = ((r"\p{Lu}(?<=\p{Ll},? .)\p{Ll}+", f"{NAME}$0"),
+         (rf"\p{{Lu}}(?<![\p{{L}}\p{{M}}\p{{N}}{NAME}].)\p{{Ll}}+", f"{CAPITAL}$0"),
          (rf"(?<=[0-9]) ?({UNITS})(?![\p{{L}}\p{{N}}])", f" {UNIT}$1"),
-         (r"[0-9]+", f"{NUMBER}$0"))
-BETWEEN_WORDS = rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME}{NUMBER}{UNIT}]+"
+         (r"[0-9]+(?:[.,][0-9]+)*", f"{NUMBER}$0"))
+IN_WORDS = rf"\p{{L}}\p{{M}}\p{{N}}{NAME}{NUMBER}{UNIT}{CAPITAL}"
+BETWEEN_WORDS = rf"(?:[^{IN_WORDS}.,]|(?<![0-9])[.,]|[.,](?![0-9]))+"
+#: Least part of a word's rows that have it in small letters, if it is a common word and no name.
+COMMON_SHARE = 0.1
 #: Most template windows of all items together that are sent to every task.
 BROADCAST_WINDOWS = 1_000_000
 
 
-def marked_words(text: str) -> Column:
-    """Lower-cased words of a text column; slots keep their value behind their mark."""
+def _words(text: str, keep_values: bool = True) -> Column:
+    """Lower-cased words of a text column, slots behind their mark; numbers and units lose their value if not kept."""
     marked = F.coalesce(text, F.lit(""))
     for pattern, replacement in SLOTS:
-        marked = F.regexp_replace(marked, pattern, replacement)
+        named = replacement[0] in (NAME, CAPITAL)
+        marked = F.regexp_replace(marked, pattern, replacement if keep_values or named else replacement.replace("$0", "").replace("$1", ""))
     return F.array_remove(F.split(F.lower(marked), BETWEEN_WORDS), "")
 
 
-def template_words(text: str) -> Column:
+def _value(word: Column) -> Column:
+    return F.substring(word, 2, 1 << 30)
+
+
+def _with_names(words: Column, common: Collection[str], name: Callable[[Column], Column]) -> Column:
+    """``words`` with each capital resolved: a name if it is one elsewhere in the text or no common word."""
+    def once(value: Column, body: Callable[[Column], Column]) -> Column:
+        """``body`` of a value that is computed once, not again for each word."""
+        return F.get(F.transform(F.array(value), body), F.lit(0))
+
+    def values(ws: Column, mark: str) -> Column:
+        return F.transform(F.filter(ws, lambda w: w.startswith(mark)), _value)
+
+    def resolve(ws: Column, names: Column) -> Column:
+        return F.transform(ws, lambda w: F.when(w.startswith(NAME), name(w)).when(~w.startswith(CAPITAL), w)
+                           .when(_value(w).isin(list(common)) & ~F.array_contains(names, _value(w)), _value(w))
+                           .otherwise(name(F.concat(F.lit(NAME), _value(w)))))
+
+    return once(words, lambda ws: once(F.array_intersect(values(ws, CAPITAL), values(ws, NAME)), lambda names: resolve(ws, names)))
+
+
+def marked_words(text: str, common: Collection[str]) -> Column:
+    """Lower-cased words of a text column; slots keep their value behind their mark."""
+    return _with_names(_words(text), common, lambda w: w)
+
+
+def template_words(text: str, common: Collection[str]) -> Column:
     """The same words, with nothing left of a slot but its mark."""
-    marked = F.coalesce(text, F.lit(""))
-    for pattern, replacement in SLOTS:
-        marked = F.regexp_replace(marked, pattern, replacement.replace("$0", "").replace("$1", ""))
-    return F.array_remove(F.split(F.lower(marked), BETWEEN_WORDS), "")
+    return _with_names(_words(text, keep_values=False), common, lambda w: F.lit(NAME))
+
+
+def common_words(docs: DataFrame, benchmark: DataFrame) -> set[str]:
+    """Words of the benchmark that are no names at the start of a sentence, by how all texts write them."""
+    words = {r.word for r in benchmark.select(F.explode(_words("text")).alias("word")).distinct().collect()}
+    first = {w[1:] for w in words if w[0] == CAPITAL}
+    plain = {w for w in words if w[0] not in (NAME, NUMBER, UNIT, CAPITAL)}
+    if not first:
+        return plain
+    written = [*first, *(w[0].upper() + w[1:] for w in first)]
+    texts = docs.select("text").union(benchmark.select("text"))
+    rows = (texts.select(F.explode(F.array_distinct(F.filter(F.split("text", r"[^\p{L}\p{M}\p{N}]+"), lambda w: w.isin(written)))).alias("word"))
+            .groupBy("word").count().collect())
+    counts = {r["word"]: r["count"] for r in rows}
+    small = {w for w in first if counts.get(w, 0) > COMMON_SHARE * (counts.get(w, 0) + counts.get(w[0].upper() + w[1:], 0))}
+    return plain - first | small
 
 
 def windows(words: str) -> Column:
@@ -72,8 +121,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8
     tells apart rows with the same or no doc_id.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    items = (benchmark.select("item_id", F.xxhash64("text").alias("item"), marked_words("text").alias("item_words"),
-                              template_words("text").alias("t"))
+    common = common_words(docs, benchmark)
+    items = (benchmark.select("item_id", F.xxhash64("text").alias("item"), marked_words("text", common).alias("item_words"),
+                              template_words("text", common).alias("t"))
              .select("item_id", "item", "item_words", windows("t").alias("windows")).where("windows is not null")
              .dropDuplicates(["item_id", "item"]).checkpoint())
     wanted = (items.select("item_id", "item", F.size(F.array_distinct("windows")).alias("n"), F.explode("windows").alias("window"))
@@ -81,13 +131,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    hits = (keyed.select("doc_id", "text_hash", template_words("text").alias("t"))
+    hits = (keyed.select("doc_id", "text_hash", template_words("text", common).alias("t"))
             .select("doc_id", "text_hash", F.explode(windows("t")).alias("window")).join(wanted, "window"))
     found = (hits.groupBy("doc_id", "text_hash", "item_id", "item", "n").agg(F.countDistinct("window").alias("hits"))
              .where(F.col("hits") >= least_share * F.col("n"))
              .withColumn("share", F.col("hits") / F.col("n")).checkpoint())
     texts = (keyed.join(found.select("text_hash").distinct(), "text_hash", "left_semi").dropDuplicates(["text_hash"])
-             .select("text_hash", marked_words("text").alias("doc_words"), template_words("text").alias("t"))
+             .select("text_hash", marked_words("text", common).alias("doc_words"), template_words("text", common).alias("t"))
              .select("text_hash", "doc_words", windows("t").alias("doc_windows")))
     pairs = found.select("text_hash", "item_id", "item").distinct()
     at_item = (pairs.join(items.select("item_id", "item", F.posexplode("windows").alias("i", "window")), ["item", "item_id"]))

@@ -85,6 +85,15 @@ def test_reworded_numbers_and_names_are_still_the_same_question(spark):
     assert drop_contaminated(docs, items.limit(0)).count() == 6 and contaminated(docs.limit(0), items).count() == 0
 
 
+def test_names_that_begin_sentences_and_written_numbers_are_slots(spark):
+    item = "Tom has 5 apples. Tom gives 2 apples to Anna. How many apples does Tom have?"
+    texts = [item.replace("Tom", "Ben"), item.replace("5", "1,200").replace("2", "2.5"),
+             "Some apples. Others give many apples to people. How many people have apples?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.share for r in contaminated(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()}
+    assert found == {0: 1.0, 1: 1.0}
+
+
 def test_weights_match_every_margin(spark):
     rng = random.Random(4)
     cells = spark.createDataFrame([(s, g, t, float(rng.randrange(1, 900))) for s in "abc" for g in ("en", "de") for t in "xyz"],
