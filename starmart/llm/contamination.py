@@ -97,57 +97,67 @@ def common_words(docs: DataFrame, benchmark: DataFrame) -> set[str]:
     return plain - first | small
 
 
-def windows(words: str) -> Column:
-    """Hash of every five words; of all words if there are fewer, and none for no words."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - WINDOW + 1, F.lit(1)))
-    return F.when(F.size(words) > 0, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, WINDOW))))
+def windows(words: str, length: int = WINDOW) -> Column:
+    """Hash of every ``length`` words in a row; NULL if there are fewer."""
+    starts = F.sequence(F.lit(1), F.size(words) - length + 1)
+    return F.when(F.size(words) >= length, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, length))))
 
 
-def _slots_agree(least_share: float) -> Column:
-    """Whether each item value stands for one document value, but for a share of 1 - ``least_share``."""
-    shift = F.col("shift")
+def _slots_agree(shift: Column, least_share: float) -> Column:
+    """Whether each item value stands for one document value, but for a share of 1 - ``least_share``.
+
+    An item of nothing but slots says too little without their values: these must be the same in the document.
+    """
+    def is_slot(word: Column) -> Column:
+        return F.substring(word, 1, 1).isin(NAME, NUMBER, UNIT)
+
     both = F.transform("item_words", lambda w, i: F.struct(w.alias("item"), F.get("doc_words", i + shift).alias("doc")))
-    slots = F.array_distinct(F.filter(both, lambda p: F.substring(p["item"], 1, 1).isin(NAME, NUMBER, UNIT)
-                                      & (F.substring(p["item"], 1, 1) == F.substring(p["doc"], 1, 1))))
+    slots = F.array_distinct(F.filter(both, lambda p: is_slot(p["item"]) & (F.substring(p["item"], 1, 1) == F.substring(p["doc"], 1, 1))))
     values = F.array_distinct(F.transform(slots, lambda p: p["item"]))
-    return F.size(values) >= least_share * F.size(slots)
+    return F.when(F.forall("item_words", is_slot), F.forall(both, lambda p: p["item"].eqNullSafe(p["doc"]))).otherwise(
+        F.size(values) >= least_share * F.size(slots))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
     """(doc_id, text_hash, item_id, share) for each benchmark item that a row of ``docs`` contains.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. ``share`` is the part of the item's template
-    windows found in the document. NULL and empty texts match nothing. Repeated rows count once; ``text_hash``
+    windows found in the document; an item of fewer than five words is a single window. NULL and empty texts match nothing. Repeated rows count once; ``text_hash``
     tells apart rows with the same or no doc_id.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     common = common_words(docs, benchmark)
     items = (benchmark.select("item_id", F.xxhash64("text").alias("item"), marked_words("text", common).alias("item_words"),
                               template_words("text", common).alias("t"))
-             .select("item_id", "item", "item_words", windows("t").alias("windows")).where("windows is not null")
+             .select("item_id", "item", "item_words", F.size("t").alias("length"),
+                     F.coalesce(windows("t"), F.when(F.size("t") > 0, F.array(F.xxhash64("t")))).alias("windows")).where("windows is not null")
              .dropDuplicates(["item_id", "item"]).checkpoint())
+    lengths = [WINDOW, *(r.length for r in items.where(F.col("length") < WINDOW).select("length").distinct().collect())]
     wanted = (items.select("item_id", "item", F.size(F.array_distinct("windows")).alias("n"), F.explode("windows").alias("window"))
               .distinct())
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     hits = (keyed.select("doc_id", "text_hash", template_words("text", common).alias("t"))
-            .select("doc_id", "text_hash", F.explode(windows("t")).alias("window")).join(wanted, "window"))
+            .select("doc_id", "text_hash", F.explode(F.flatten(F.array_compact(F.array(*[windows("t", n) for n in lengths])))).alias("window"))
+            .join(wanted, "window"))
     found = (hits.groupBy("doc_id", "text_hash", "item_id", "item", "n").agg(F.countDistinct("window").alias("hits"))
              .where(F.col("hits") >= least_share * F.col("n"))
              .withColumn("share", F.col("hits") / F.col("n")).checkpoint())
     texts = (keyed.join(found.select("text_hash").distinct(), "text_hash", "left_semi").dropDuplicates(["text_hash"])
              .select("text_hash", marked_words("text", common).alias("doc_words"), template_words("text", common).alias("t"))
-             .select("text_hash", "doc_words", windows("t").alias("doc_windows")))
+             .select("text_hash", "doc_words", F.array(*[windows("t", n) for n in lengths]).alias("doc_windows")))
     pairs = found.select("text_hash", "item_id", "item").distinct()
     at_item = (pairs.join(items.select("item_id", "item", F.posexplode("windows").alias("i", "window")), ["item", "item_id"]))
-    at_doc = texts.select("text_hash", F.posexplode("doc_windows").alias("j", "window"))
+    at_doc = (texts.select("text_hash", F.explode("doc_windows").alias("of_length"))
+              .select("text_hash", F.posexplode("of_length").alias("j", "window")))
     best = (at_item.join(at_doc, ["text_hash", "window"])
             .groupBy("text_hash", "item_id", "item", (F.col("j") - F.col("i")).alias("shift")).agg(F.count(F.lit(1)).alias("hits"))
-            .groupBy("text_hash", "item_id", "item").agg(F.max(F.struct("hits", "shift")).alias("best")))
+            .groupBy("text_hash", "item_id", "item")
+            .agg(F.max("hits").alias("most"), F.collect_list(F.struct("hits", "shift")).alias("places")))
     agreeing = (best.join(texts.select("text_hash", "doc_words"), "text_hash")
                 .join(items.select("item_id", "item", "item_words"), ["item_id", "item"])
-                .withColumn("shift", F.col("best.shift")).where(_slots_agree(least_share))
+                .where(F.exists("places", lambda p: (p["hits"] == F.col("most")) & _slots_agree(p["shift"], least_share)))
                 .select("text_hash", "item_id", "item"))
     return (found.join(agreeing, ["text_hash", "item_id", "item"], "left_semi")
             .groupBy("doc_id", "text_hash", "item_id").agg(F.max("share").alias("share")))

@@ -94,6 +94,13 @@ def test_names_that_begin_sentences_and_written_numbers_are_slots(spark):
     assert found == {0: 1.0, 1: 1.0}
 
 
+def test_short_items_are_found_inside_longer_texts(spark):
+    docs = spark.createDataFrame([(0, "they asked who wrote hamlet and waited for an answer"), (1, "who wrote hamlet"), (2, "who wrote it"),
+                                  (3, "the sum of all of them was 42 or so"), (4, "the sum of all of them was 43 or so")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "who wrote hamlet"), (8, "42")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs, items).collect()} == {(0, 7), (1, 7), (3, 8)}
+
+
 def test_weights_match_every_margin(spark):
     rng = random.Random(4)
     cells = spark.createDataFrame([(s, g, t, float(rng.randrange(1, 900))) for s in "abc" for g in ("en", "de") for t in "xyz"],
