@@ -109,20 +109,21 @@ def manifest_for(warehouse_root: str, tables: Sequence[str] = WAREHOUSE_TABLES)
     return [(t, table_path(warehouse_root, t, "{name}")) for t in tables]
 
 
-def publish(spark: SparkSession, manifest: Sequence[tuple[str, str]], sink, mode: str) -> DataFrame:
+def publish(spark: SparkSession, manifest: Sequence[tuple[str, str]], sink, mode: str, limit: int | None = None) -> DataFrame:
     """Write every present source folder to the sink table of its lower-cased name.
 
-    ``mode`` is required. A missing source is reported as ``missing``; a write
-    error raises.
+    ``mode`` is required. With ``limit`` set, at most that many rows of each table are written. A missing source is
+    reported as ``missing``; a write error raises.
     """
     rows = []
     for table, source in manifest:
         if path_exists(spark, source):
             df = spark.read.parquet(source)
-            sink.write(df, table.lower(), mode)
+            sink.write(df, table.lower(), mode, limit)
+            written = F.col("n") if limit is None else F.least("n", F.lit(limit).cast("long"))
             rows.append(_count(spark, source).select(F.lit(table).alias("table_name"),
                                                      F.lit("loaded").alias("status"),
-                                                     F.col("n").alias("rows_written")))
+                                                     written.alias("rows_written")))
         else:
             rows.append(spark.range(1).select(F.lit(table).alias("table_name"), F.lit("missing").alias("status"),
                                               F.lit(0).cast("long").alias("rows_written")))
@@ -138,6 +139,11 @@ def stored_row_counts(sink, tables: Sequence[str] = WAREHOUSE_TABLES) -> DataFra
         F.lit(t).alias("table_name"), "row_count") for t in present])
 
 
+def stored_samples(sink, tables: Sequence[str] = WAREHOUSE_TABLES, n: int = 5) -> dict[str, DataFrame]:
+    """Up to ``n`` rows of each warehouse table present in the sink, by lower-cased name, for a look at what arrived."""
+    return {t.lower(): sink.read(t.lower()).limit(n) for t in tables if sink.exists(t.lower())}
+
+
 def published_differences(built: DataFrame, published: DataFrame, table: str) -> DataFrame:
     """Rows of a built table and its published copy, and how many of each have no equal in the other.
 

@@ -8,7 +8,6 @@ checkpoint directory named by the cluster in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,12 +68,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_root(spark: SparkSession, job: str) -> str:
     """A fresh folder for a job's written outputs, beside the checkpoint data.
 
-    Each call gets its own folder, so reruns never clear earlier output.
+    Each call gets its own folder, so reruns never clear earlier output. The folder keeps the scheme of the
+    checkpoint folder, as another filesystem may be the default one. Spark makes it when it first writes there.
     """
-    base = ensure_checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = f"{base.rstrip('/')}/work/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/work/{job}-{uuid.uuid4().hex[:12]}"

@@ -2,7 +2,7 @@
 
 A sink writes a DataFrame to a named table with an explicit save mode
 (``append``, ``overwrite`` or ``errorifexists``; there is no default) and reads
-tables back. ``JdbcSink`` writes through Spark's JDBC data source, in parallel
+tables back. A row limit publishes only a part of a large table, for a trial or a small server. ``JdbcSink`` writes through Spark's JDBC data source, in parallel
 from the executors with a batch size per insert; ``CatalogSink`` writes managed
 Parquet tables of a Spark SQL database at a given location. Write errors are
 never swallowed.
@@ -25,6 +25,11 @@ def _check_mode(mode: str) -> str:
     return mode
 
 
+def limited(df: DataFrame, limit: int | None) -> DataFrame:
+    """At most ``limit`` rows of ``df``; all of them without a limit."""
+    return df if limit is None else df.limit(limit)
+
+
 class JdbcSink:
     """Tables of a relational database reached through a JDBC URL."""
 
@@ -36,8 +41,8 @@ class JdbcSink:
         self.batch_size = batch_size
         self.num_partitions = num_partitions
 
-    def write(self, df: DataFrame, table: str, mode: str) -> None:
-        writer = df.write.mode(_check_mode(mode)).option("batchsize", str(self.batch_size))
+    def write(self, df: DataFrame, table: str, mode: str, limit: int | None = None) -> None:
+        writer = limited(df, limit).write.mode(_check_mode(mode)).option("batchsize", str(self.batch_size))
         if self.num_partitions:
             writer = writer.option("numPartitions", str(self.num_partitions))
         writer.jdbc(self.url, table, properties=self.properties)
@@ -69,8 +74,8 @@ class CatalogSink:
     def _name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
-    def write(self, df: DataFrame, table: str, mode: str) -> None:
-        (df.write.mode(_check_mode(mode)).format("parquet")
+    def write(self, df: DataFrame, table: str, mode: str, limit: int | None = None) -> None:
+        (limited(df, limit).write.mode(_check_mode(mode)).format("parquet")
          .option("path", f"{self.location}/{table}").saveAsTable(self._name(table)))
 
     def read(self, table: str) -> DataFrame:

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.schemas import RAW_SCHEMAS
 from starmart.functions.buckets import utc_month
+from starmart.plans.feed import latest_observations
+from starmart.schemas import RAW_SCHEMAS
 from starmart.session import work_root
 from starmart.sources.sinks import path_exists
 from starmart.sources.versions import current_version, replace_table
@@ -43,13 +44,6 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def latest_rating_state(feed: DataFrame) -> DataFrame:
-    """Per title: the newest observation by (dump_ts, ingested_at, numVotes, averageRating)."""
-    newest = F.max(F.struct("dump_ts", "ingested_at", "numVotes", "averageRating")).alias("_last")
-    return feed.groupBy("tconst").agg(newest, F.count(F.lit(1)).alias("observations")).select(
-        "tconst", "_last.averageRating", "_last.numVotes", "_last.dump_ts", "observations")
-
-
 def monthly_growth_state(feed: DataFrame, lateness: str | None = None) -> DataFrame:
     """Per title and calendar month of dump_ts: first and last votes, rating range, rows.
 
@@ -137,7 +131,7 @@ GROWTH_SCHEMA = ("tconst string, month_start timestamp, first_votes bigint, last
 def run_latest_ratings(spark: SparkSession, source: str, target: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """Process everything available in the feed, then return the latest rating per title."""
-    state = latest_rating_state(read_feed_stream(spark, source, max_files_per_trigger, file_glob))
+    state = latest_observations(read_feed_stream(spark, source, max_files_per_trigger, file_glob))
     start_upsert_stream(state, target, checkpoint).awaitTermination()
     return read_upsert_table(spark, target, ["tconst"], LATEST_SCHEMA)
 

@@ -11,6 +11,7 @@ from pyspark.sql.utils import AnalysisException
 
 from starmart.plans import feed, jobs
 from starmart.schemas import RAW_SCHEMAS
+from starmart.session import ensure_checkpoint_dir, work_root
 from starmart.sources.catalog import RawTables
 from starmart.sources.sinks import CSV_FORMAT, CatalogSink, export_csv, path_exists
 from starmart.sources.tsv import dump_path, write_tsv
@@ -37,6 +38,29 @@ def test_publish_modes(spark, tmp_path):
         jobs.publish(spark, manifest, sink, "upsert")
 
 
+def test_published_tables_can_be_limited_and_sampled(spark, tmp_path):
+    src = str(tmp_path / "src")
+    spark.range(50).write.parquet(f"{src}/dim_a")
+    spark.range(3).write.parquet(f"{src}/Fact_B")
+    manifest = [("dim_a", f"{src}/dim_a"), ("Fact_B", f"{src}/Fact_B")]
+    sink = CatalogSink(spark, "publish_limit_db", str(tmp_path / "db"))
+    report = jobs.publish(spark, manifest, sink, "overwrite", limit=20).collect()
+    assert {r.table_name: r.rows_written for r in report} == {"dim_a": 20, "Fact_B": 3}
+    assert (sink.read("dim_a").count(), sink.read("fact_b").count()) == (20, 3)
+    assert {r.id for r in sink.read("dim_a").collect()} <= set(range(50))
+    samples = jobs.stored_samples(sink, ["dim_a", "Fact_B", "dim_x"], n=4)
+    assert {t: df.count() for t, df in samples.items()} == {"dim_a": 4, "fact_b": 3}
+    jobs.publish(spark, manifest, sink, "append", limit=0)
+    assert sink.read("dim_a").count() == 20
+
+
+def test_job_folders_keep_the_scheme_of_the_checkpoint_folder(spark):
+    base = ensure_checkpoint_dir(spark)
+    assert base.startswith("file:")
+    assert work_root(spark, "job").startswith(f"{base}/work/job-")
+    assert work_root(spark, "job") != work_root(spark, "job")
+
+
 def test_dump_round_trip_keeps_odd_values(spark, tmp_path):
     # Made-up credits with quotes, backslashes, edge spaces, Unicode and NULLs.
     rows = [("tt1", 1, "nm1", "actor", None, '["Kuwyn \\"Orfen\\" Torká"]'),
