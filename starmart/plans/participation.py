@@ -9,7 +9,7 @@ depend on row order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numeric import half_even_ratio
@@ -171,6 +171,26 @@ def career_summary(peaks: DataFrame) -> DataFrame:
         (-modal.select("m.neg").scalar()).cast("int").alias("modal_peak_decade"))
 
 
+def career_survival(dated: DataFrame, quiet_years: int = 5) -> DataFrame:
+    """Share of careers that last beyond each length, by decade of entry, with unfinished careers counted as such.
+
+    ``dated`` has sk_person and startYear of each credited series. A career has ended if its last series started at
+    least ``quiet_years`` before the newest one of all; the others are only known to have lasted this long so far.
+    """
+    careers = dated.groupBy("sk_person").agg(F.min("startYear").alias("first"), F.max("startYear").alias("last"))
+    newest = dated.agg(F.max("startYear").alias("year"))
+    over = F.col("last") <= newest.scalar() - quiet_years
+    lengths = (careers.select((F.floor(F.col("first") / 10) * 10).cast("int").alias("entry_decade"),
+                              (F.col("last") - F.col("first")).cast("int").alias("length"), over.alias("over"))
+               .groupBy("entry_decade", "length").agg(F.count_if("over").alias("ended"), F.count_if(~F.col("over")).alias("unfinished")))
+    # One row per length, so a decade has as many rows as years at most.
+    longer = Window.partitionBy("entry_decade").orderBy(F.desc("length"))
+    shorter = Window.partitionBy("entry_decade").orderBy("length")
+    return (lengths.withColumn("at_risk", F.sum(F.col("ended") + F.col("unfinished")).over(longer))
+            .select("entry_decade", "length", "at_risk", "ended", "unfinished",
+                    F.product(1 - F.col("ended") / F.col("at_risk")).over(shorter).alias("survival")))
+
+
 def genre_specialization(enriched: DataFrame) -> DataFrame:
     per = enriched.groupBy("sk_person").agg(
         F.max("primaryName").alias("primaryName"), F.countDistinct("genre_nm").alias("num_genres"),
@@ -377,3 +397,8 @@ def titles_per_active_year_query(spark: SparkSession, root: str) -> DataFrame:
 
 def participants_vs_series_query(spark: SparkSession, root: str) -> DataFrame:
     return participants_vs_series(dated_participations(_wh(spark, root)))
+
+
+def career_survival_query(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return career_survival(wh.dim_filter.select("sk_title", "sk_person").join(wh.dim_title.select("sk_title", "startYear"), "sk_title"))

@@ -14,9 +14,12 @@ from starmart.plans import feed as f
 from starmart.plans import jobs as j
 from starmart.plans import network as n
 from starmart.plans import participation as p
+from starmart.plans import phases as h
 from starmart.plans import quality as q
 from starmart.plans import ratings as r
+from starmart.plans import reach as e
 from starmart.plans import refresh as u
+from starmart.plans import same_people as d
 from starmart.plans import title_dump as t
 from starmart.plans import warehouse as w
 from starmart.streaming import feed_stream as s
@@ -114,6 +117,15 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "load_title_dump": t.load_title_dump,
     "refresh_warehouse": u.refresh_warehouse,
     "published_warehouse_audit": j.published_warehouse_audit,
+    "collaboration_communities": n.collaboration_communities,
+    "partner_triangles": n.partner_triangles,
+    "recurring_teams": n.recurring_teams_query,
+    "likely_partners": n.likely_partners_query,
+    "collaboration_cores": n.collaboration_cores,
+    "career_survival": p.career_survival_query,
+    "series_rating_phases": h.series_rating_phases,
+    "possible_duplicate_people": d.possible_duplicate_people,
+    "participant_reach": e.participant_reach,
     "ingest_raw_dumps": j.ingest_raw_dumps,
     "build_warehouse": j.build_warehouse,
     "publish_warehouse": j.publish_warehouse,

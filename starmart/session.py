@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -72,3 +72,15 @@ def work_root(spark: SparkSession, job: str) -> str:
     checkpoint folder, as another filesystem may be the default one. Spark makes it when it first writes there.
     """
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/work/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    Like a checkpoint this cuts the lineage, but Spark also learns the true size. A checkpoint keeps the estimate of its
+    plan, which loops of joins multiply in every round until planning takes longer than the work. A join of the
+    result has a shuffle of its own, so a hot key can be split.
+    """
+    path = work_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
