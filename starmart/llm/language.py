@@ -104,13 +104,17 @@ class LanguageFilters:
 
 
 def fit_languages(docs: DataFrame, sample_rows: int = 2000, grams_per_language: int = 20_000, least_share: float = 0.01) -> LanguageFilters:
-    """Learn from up to ``sample_rows`` rows of each ``lang`` in ``docs``, the same ones in each run.
+    """Learn from up to ``sample_rows`` different texts of each ``lang`` in ``docs``, the same ones in each run.
 
     An n-gram is usual in a language if at least ``least_share`` of its sampled texts have it, and two of them if there are as many. At
     most ``grams_per_language``, the most usual ones, reach the driver.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    sample = top_n_per_group(known, ["lang"], [F.xxhash64("text"), F.asc("text")], sample_rows)
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", F.xxhash64("text").alias("key"))
+    # Only hashes are ranked, first in parts, so that neither texts nor a frequent language end up in one task.
+    keys = known.select("lang", "key", F.pmod("key", F.lit(64)).alias("part")).distinct()
+    firsts = top_n_per_group(keys, ["lang", "part"], [F.asc("key")], sample_rows).drop("rank", "part")
+    chosen = top_n_per_group(firsts, ["lang"], [F.asc("key")], sample_rows).drop("rank")
+    sample = known.join(F.broadcast(chosen), ["lang", "key"])
 
     def distinct(texts: pd.Series) -> pd.Series:
         return pd.Series([np.unique(ngrams(letters_only(t))).view(np.int64) for t in texts])

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.session import ensure_checkpoint_dir
+from starmart.session import stored
 
 MARGINS = ("source", "lang", "topic")
 #: (topic, pattern): the first pattern that a text contains names its topic.
@@ -23,8 +23,6 @@ TOPICS = (("contact", r"[A-Za-z0-9]@[A-Za-z0-9]"), ("licensing", r"[Ll]icensed?
           ("figures", r"[0-9]{3}"))
 #: Most cells whose rates are sent to every task.
 BROADCAST_CELLS = 1_000_000
-#: Samples are not made smaller than this: in a few documents chance outweighs any mix, and none at all might be drawn.
-LEAST_TOKENS = 10_000
 
 
 def topic_of(text: str, topics: Sequence[tuple[str, str]] = TOPICS) -> Column:
@@ -37,7 +35,9 @@ def tempered_targets(cells: DataFrame, exponent: float = 0.7) -> DataFrame:
     sums = cells.select("tokens", F.explode(F.array(*[F.struct(F.lit(m).alias("margin"), F.col(m).alias("value")) for m in MARGINS]))
                         .alias("m")).groupBy("m.margin", "m.value").agg(F.sum("tokens").alias("tokens"))
     flat = F.pow("tokens", F.lit(exponent))
-    return sums.select("margin", "value", (flat / F.sum(flat).over(Window.partitionBy("margin"))).alias("target"))
+    sums = sums.withColumn("flat", flat).transform(stored)
+    totals = sums.groupBy("margin").agg(F.sum("flat").alias("total"))
+    return sums.join(F.broadcast(totals), "margin").select("margin", "value", (F.col("flat") / F.col("total")).alias("target"))
 
 
 def fit_weights(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-4) -> DataFrame:
@@ -47,7 +47,6 @@ def fit_weights(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-4) -
     Fitting ends when no sum is off by more than ``tolerance`` of all tokens. Targets that contradict each other
     on these cells cannot be met: fitting then ends as soon as a sweep no longer brings the sums nearer.
     """
-    ensure_checkpoint_dir(cells.sparkSession)
     for m in MARGINS:
         own = targets.where(F.col("margin") == m).select(F.col("value").alias("v"), F.col("target").alias("t"))
         present = cells.select(F.col(m).alias("v")).distinct().join(own, "v")
@@ -55,17 +54,16 @@ def fit_weights(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-4) -
         scaled = present.select("v", (F.col("t") / F.lit(total).cast("double")).alias(f"{m}_target"))
         cells = cells.join(scaled, cells[m] == scaled["v"], "left").drop("v").fillna(0.0, [f"{m}_target"])
     tokens = cells.agg(F.sum("tokens")).first()[0] or None
-    fitted = cells.withColumn("weight", F.col("tokens") / F.lit(tokens).cast("double")).checkpoint()
+    fitted = cells.withColumn("weight", F.col("tokens") / F.lit(tokens).cast("double")).transform(stored)
     gap, before = 1.0, float("inf")
     while gap > tolerance and gap < 0.99 * before:
         before, step = gap, fitted.withColumn("gap", F.lit(0.0))
         for m in MARGINS:
-            total = F.sum("weight").over(Window.partitionBy(m))
-            step = (step.withColumn("total", total)
+            step = (step.join(step.groupBy(m).agg(F.sum("weight").alias("total")).transform(stored), m)
                     .withColumn("gap", F.greatest("gap", F.abs(F.col("total") - F.col(f"{m}_target"))))
                     .withColumn("weight", F.when(F.col("total") > 0, F.col("weight") * F.col(f"{m}_target") / F.col("total"))
-                                .otherwise(0.0)))
-        fitted = step.drop("total").checkpoint()
+                                .otherwise(0.0)).drop("total").transform(stored))
+        fitted = step
         gap = fitted.agg(F.max("gap")).first()[0] or 0.0
         fitted = fitted.drop("gap")
     return fitted.select(*MARGINS, "tokens", "weight")
@@ -89,12 +87,13 @@ def keep_probabilities(fitted: DataFrame, wanted: float) -> DataFrame:
 
 
 def sample_mix(docs: DataFrame, targets: DataFrame | None = None, topics: Sequence[tuple[str, str]] = TOPICS,
-               seed: int = 0, share: float = 0.25) -> DataFrame:
+               seed: int = 0, share: float = 0.25, least_tokens: int = 0) -> DataFrame:
     """The drawn rows of ``docs`` with all their columns and ``keep_probability``.
 
     ``docs`` has doc_id, text, source and lang; ``targets`` (margin, value, target) defaults to
-    ``tempered_targets``. About ``share`` of all tokens is drawn, or ``LEAST_TOKENS`` if that is more: the smaller
-    the sample, the fewer cells are too small for their part and the nearer the mix comes to the targets. Tokens
+    ``tempered_targets``. About ``share`` of all tokens is drawn, or ``least_tokens`` if that is more: of very few documents, none
+    might be drawn. The smaller the sample, the fewer cells are too small for their part and the nearer the mix comes to
+    the targets. A column ``keep_probability`` of ``docs`` is replaced. Tokens
     are words between spaces, one at least for each row, so empty texts can be drawn too. A NULL source or language
     counts as the value ``unknown``. The draw depends on the id, the text and ``seed``: repeated rows are drawn
     together, and a rerun draws the same ones.
@@ -104,9 +103,9 @@ def sample_mix(docs: DataFrame, targets: DataFrame | None = None, topics: Sequen
     rows = rows.select("doc", F.coalesce("doc.source", F.lit("unknown")).alias("source"),
                        F.coalesce("doc.lang", F.lit("unknown")).alias("lang"), topic_of("doc.text", topics).alias("topic"))
     tokens = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
-    cells = rows.groupBy(*MARGINS).agg(F.sum(tokens).cast("double").alias("tokens")).checkpoint()
+    cells = rows.groupBy(*MARGINS).agg(F.sum(tokens).cast("double").alias("tokens")).transform(stored)
     fitted = fit_weights(cells, tempered_targets(cells) if targets is None else targets)
-    wanted = max(share * (cells.agg(F.sum("tokens")).first()[0] or 0.0), LEAST_TOKENS)
+    wanted = max(share * (cells.agg(F.sum("tokens")).first()[0] or 0.0), least_tokens)
     kept = keep_probabilities(fitted, wanted).select(*MARGINS, "keep_probability")
     if cells.count() <= BROADCAST_CELLS:  # then a source with very many rows stays spread over the tasks
         kept = F.broadcast(kept)

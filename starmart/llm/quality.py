@@ -97,12 +97,14 @@ def fit_neighbour_model(sample: DataFrame, dimensions: int = 32, neighbours: int
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame | None = None,
-                  sample_rows: int = 4000) -> DataFrame:
-    """``docs`` with a column ``quality_score`` from 0 to 1, higher where quality label 1 is likelier.
+                  sample_rows: int = 4000, output: str = "quality_score") -> DataFrame:
+    """``docs`` with a column ``output`` from 0 to 1, higher where quality label 1 is likelier.
 
     ``labels`` has doc_id and quality, and its texts are in ``labelled_docs`` or else in ``docs``; up to ``sample_rows`` of its rows, none of them held out, are learned
-    from. NULL and empty texts get the share of label 1 among these rows, or 0.5 without any. Every row stays.
+    from. An ``output`` that ``docs`` already has is rejected. NULL and empty texts get the share of label 1 among these rows, or 0.5 without any. Every row stays.
     """
+    if output in docs.columns:
+        raise ValueError(f"docs already has a column {output}")
     sample = training_sample(docs if labelled_docs is None else labelled_docs, labels, "quality", sample_rows)
     model = docs.sparkSession.sparkContext.broadcast(fit_neighbour_model(sample))
 
@@ -110,7 +112,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame |
     def scored(texts: pd.Series) -> pd.Series:
         return pd.Series(model.value.score(texts.tolist()))
 
-    return docs.withColumn("quality_score", scored("text"))
+    return docs.withColumn(output, scored("text"))
 
 
 def document_quality(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.session import ensure_checkpoint_dir
+from starmart.session import ensure_checkpoint_dir, stored
 
 #: Kind, pattern, group that holds the value, least length of the value. Letters mean ASCII ones only.
 PATTERNS = (
@@ -71,7 +71,8 @@ def classify_secrets(docs: DataFrame, owner: str = "source", repository: str = "
                          F.pandas_udf(_candidates, FOUND)("text").alias("found")).checkpoint())
     single = found.select("row_id", "owner", "repository", F.explode("found").alias("c"))
     shared = (single.groupBy(F.col("c.value").alias("value"))
-              .agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories")))
+              .agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories"))
+              .transform(stored))
     live = (F.col("owners") == 1) | ((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
     kind = F.element_at(F.array(*map(F.lit, KINDS)), F.col("c.kind_no") + 1)
     judged = (single.select("row_id", "c", F.col("c.value").alias("value")).join(shared, "value")

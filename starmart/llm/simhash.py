@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.graph import connected_components
-from starmart.session import ensure_checkpoint_dir
+from starmart.session import ensure_checkpoint_dir, stored
 
 BITS = 64
 SEED = 42
@@ -278,7 +278,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
     ids = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     groups = (ids.join(fingerprint_components(ids, radius), "fp", "left")
               .select("fp", "first_id", F.coalesce("component", "fp").alias("component")).checkpoint(eager=True))
-    smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id")).transform(stored)
     return (prints.join(groups.join(smallest, "component").select("fp", "component", "component_id"), "fp")
             .select("doc_id", "fp", "component", "component_id"))
 

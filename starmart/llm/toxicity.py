@@ -25,15 +25,14 @@ from starmart.operators.ranking import top_n_per_group
 WORD = re.compile(r"[^\W\d_]+")
 #: Letters of the word beginnings that are features.
 BEGINNINGS = (4, 5, 6, 7)
-#: Tokens of one chain; longer texts are several chains.
+#: Tokens that are laid side by side; longer texts take several rows, which pass their messages on to each other.
 CHAIN = 32
-#: Least probability that counts towards a document's score, so that very long clean texts don't add up to a toxic one.
-FLOOR = 0.1
 REMEMBERED_WORDS = 1_000_000
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    """Lower-case words. They are cut first, as some letters become two characters in lower case."""
+    return [w.lower() for w in WORD.findall(text or "")]
 
 
 def word_features(word: str) -> list[str]:
@@ -47,13 +46,17 @@ def _message(x: np.ndarray, t00: float, t01: float, t10: float, t11: float) -> n
     return np.log((t01 + t11 * odds) / (t00 + t10 * odds))
 
 
-def forward_backward(emissions: np.ndarray, real: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def forward_backward(emissions: np.ndarray, real: np.ndarray, moves: np.ndarray, entering: np.ndarray | float = 0.0,
+                     returning: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Forward log-odds (own emission included), backward log-odds and probability of state 1, for chains in rows.
 
     ``real`` marks tokens, padding comes last. ``moves`` holds the four log weights from one state to the next.
+    ``entering`` and ``returning`` are the messages from tokens before the first and behind the last column.
     """
     (t00, t01), (t10, t11) = np.exp(moves)
     forward, backward = emissions.copy(), np.zeros_like(emissions)
+    forward[:, 0] += entering
+    backward[:, -1] = returning
     for i in range(1, emissions.shape[1]):
         forward[:, i] += _message(forward[:, i - 1], t00, t01, t10, t11)
     for i in range(emissions.shape[1] - 2, -1, -1):
@@ -62,6 +65,24 @@ def forward_backward(emissions: np.ndarray, real: np.ndarray, moves: np.ndarray)
     return forward, backward, 1 / (1 + np.exp(-np.clip(forward + backward, -30, 30)))
 
 
+def whole_chains(emissions: np.ndarray, real: np.ndarray, moves: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+    """Probability of state 1 where row i + 1 continues row i if ``goes_on[i]``, as if each text were one row.
+
+    Rows exchange the messages at their ends until these no longer change. A message fades with every token, so
+    two or three passes do.
+    """
+    (t00, t01), (t10, t11) = np.exp(moves)
+    entering, returning = np.zeros(len(emissions)), np.zeros(len(emissions))
+    while True:
+        forward, backward, toxic = forward_backward(emissions, real, moves, entering, returning)
+        ahead, back = np.zeros_like(entering), np.zeros_like(returning)
+        ahead[1:] = np.where(goes_on[:-1], _message(forward[:-1, -1], t00, t01, t10, t11), 0)
+        back[:-1] = np.where(goes_on[:-1], _message((emissions + backward)[1:, 0], t00, t10, t01, t11), 0)
+        if max(np.abs(ahead - entering).max(), np.abs(back - returning).max()) < 1e-9:
+            return toxic
+        entering, returning = ahead, back
+
+
 def chains(lengths: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
     """For texts laid end to end: each chain's first token and its number of tokens."""
     starts, sizes, at = [], [], 0
@@ -98,7 +119,8 @@ class TokenField:
             return [flat for _ in texts]
         real = np.arange(CHAIN) < sizes[:, None]
         at = np.minimum(starts[:, None] + np.arange(CHAIN), len(flat) - 1)
-        _, _, toxic = forward_backward(np.where(real, flat[at], 0.0), real, self.moves)
+        last = np.isin(starts + sizes, np.cumsum([len(words) for words in texts]))
+        toxic = whole_chains(np.where(real, flat[at], 0.0), real, self.moves, ~last)
         return np.split(toxic[real], np.cumsum([len(words) for words in texts])[:-1])
 
 
@@ -132,12 +154,12 @@ def train_field(tokens: list[list[str]], tags: list[list[int]], steps: int = 150
     return TokenField(dict(zip(names, theta.tolist())), float(theta[-5]), theta[-4:].reshape(2, 2))
 
 
-def toxic_forms(sample: DataFrame, least_contexts: int = 8, least_share: float = 0.9, most_forms: int = 20_000) -> set[str]:
+def toxic_forms(sample: DataFrame, least_contexts: int = 8, least_share: float = 0.9) -> set[str]:
     """Features that follow at least ``least_contexts`` different words in toxic documents of the sample, hardly any in clean ones.
 
     Contexts are counted, not documents: the words of a text that was copied many times keep their neighbours.
     """
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))
+    words = F.transform(F.regexp_extract_all("text", F.lit(r"(\p{L}+)")), F.lower)
     rest = F.greatest(F.size("w") - 1, F.lit(0))
     pairs = (sample.select("label", words.alias("w"))
              .select("label", F.explode(F.arrays_zip(F.slice("w", 2, rest).alias("word"), F.slice("w", 1, rest).alias("before"))).alias("p"))
@@ -146,7 +168,7 @@ def toxic_forms(sample: DataFrame, least_contexts: int = 8, least_share: float =
     counts = (pairs.select("label", F.explode(forms).alias("form"))
               .groupBy("form").agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n"))
               .where((F.col("toxic") >= least_contexts) & (F.col("toxic") >= least_share * F.col("n"))))
-    return {r.form for r in top_n_per_group(counts, [], [F.desc("toxic"), F.asc("form")], most_forms).collect()}
+    return {r.form for r in counts.collect()}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, chain_rows: int = 6000) -> TokenField:
@@ -188,11 +210,14 @@ def toxic_spans(text: str, toxic: np.ndarray, least: float = 0.5) -> list[tuple[
     return spans
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, least_probability: float = 0.1, **options) -> DataFrame:
     """``docs`` with ``toxicity_score`` (0 to 1) and ``toxic_spans`` (start and end of each offending span).
 
     ``labels`` has doc_id and toxic; held-out rows are not learned from. ``options`` are those of
-    ``fit_toxicity``. NULL and empty texts score 0, as does everything if no toxic label was there to learn from.
+    ``fit_toxicity``. Tokens below ``least_probability`` don't count towards the score: in a very long clean text, they
+    would add up to a toxic one. NULL and empty texts score 0, as does everything if no toxic label was there to
+    learn from. Long texts are read whole, and repeated rows each give a row. Columns of ``docs`` with the names of the two new
+    ones are replaced; all others stay.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit_toxicity(docs, labels, **options))
 
@@ -201,13 +226,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
         for at in range(0, len(texts), 200):
             part = texts.iloc[at:at + 200].tolist()
             for text, toxic in zip(part, model.value.probabilities([words_of(t) for t in part])):
-                scores.append(1 - np.prod(1 - toxic[toxic >= FLOOR]))
+                scores.append(1 - np.prod(1 - toxic[toxic >= least_probability]))
                 spans.append([{"start": a, "end": b} for a, b in toxic_spans(text, toxic)] if scores[-1] >= 0.5 else [])
         return pd.DataFrame({"score": np.array(scores, np.float64), "spans": pd.Series(spans, dtype=object)})
 
     found = F.pandas_udf(tag, "score double, spans array<struct<start:int,end:int>>")("text")
-    return docs.withColumn("toxicity", found).withColumns(
-        {"toxicity_score": F.col("toxicity.score"), "toxic_spans": F.col("toxicity.spans")}).drop("toxicity")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), found.alias("found"))
+    kept = [F.col(f"doc.`{c}`").alias(c) for c in docs.columns if c not in ("toxicity_score", "toxic_spans")]
+    return rows.select(*kept, F.col("found.score").alias("toxicity_score"), F.col("found.spans").alias("toxic_spans"))
 
 
 def document_toxicity(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 
 from starmart.llm.labels import is_held_out
 from starmart.llm.quality import document_quality, score_quality
-from starmart.llm.toxicity import CHAIN, document_toxicity, forward_backward, score_toxicity, toxic_spans
+from starmart.llm.toxicity import CHAIN, TokenField, document_toxicity, forward_backward, score_toxicity, toxic_spans, words_of
 
 
 def accuracy(spark, small, scored, label):
@@ -34,6 +34,24 @@ def test_forward_backward_sums_over_all_sequences():
     assert np.allclose(forward_backward(emissions, real, moves)[2][0, :n], expected)
 
 
+def test_long_texts_are_one_chain():
+    rng = np.random.default_rng(5)
+    words = [f"w{i}" for i in range(100)]
+    field = TokenField({}, 0.0, rng.normal(size=(2, 2)) * 2, dict(zip(words, rng.normal(size=100))))
+    texts = [words, [], words[:32], words[10:75], words[:1]]
+    for text, found in zip(texts, field.probabilities(texts)):
+        emissions = np.array([[field.emission(w) for w in text]])
+        if text:
+            assert np.allclose(found, forward_backward(emissions, emissions == emissions, field.moves)[2][0])
+        assert len(found) == len(text)
+
+
+def test_letters_that_grow_in_lower_case_keep_the_spans_in_place():
+    text = "İzmir ab bad cd"
+    assert words_of(text)[1:] == ["ab", "bad", "cd"]
+    assert [text[a:b] for a, b in toxic_spans(text, np.array([float(w == "bad") for w in words_of(text)]))] == ["bad"]
+
+
 def test_spans_join_neighbouring_tokens():
     assert toxic_spans("ab, cd! ef gh", np.array([0.1, 0.9, 0.8, 0.2])) == [(4, 10)]
     assert toxic_spans("ab cd ef", np.array([0.9, 0.1, 0.9])) == [(0, 2), (6, 8)]

@@ -114,20 +114,20 @@ def test_weights_match_every_margin(spark):
 
 
 def test_totals_of_all_cells_need_no_window(spark, monkeypatch):
-    """A window over a constant would put every cell into one task."""
+    """A window would put every cell of a frequent value into one task."""
     asked, given = [], Window.partitionBy
     monkeypatch.setattr(Window, "partitionBy", lambda *by: asked.append(by) or given(*by))
     cells = spark.createDataFrame([("a", "en", "x", 3.0), ("b", "en", "x", 1.0)], "source string, lang string, topic string, tokens double")
     targets = spark.createDataFrame([("source", "a", 1.0), ("source", "b", 1.0), ("source", "z", 2.0), ("lang", "en", 1.0),
                                      ("topic", "x", 1.0)], "margin string, value string, target double")
     assert {r.source: round(r.weight, 3) for r in fit_weights(cells, targets).collect()} == {"a": 0.5, "b": 0.5}
-    assert asked and all(isinstance(by, str) for key in asked for by in key)
+    assert not asked
 
 
 def test_mix_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, None), (2, "", "a", "en"), (2, "", "a", "en"), (None, "x y", "b", None)],
                                  "doc_id long, text string, source string, lang string")
-    drawn = sample_mix(docs).collect()
+    drawn = sample_mix(docs, least_tokens=10_000).collect()
     assert 0 < len(drawn) <= 4 and all(0 < r.keep_probability <= 1 for r in drawn)
     assert sample_mix(docs.limit(0)).count() == 0
 
@@ -149,6 +149,29 @@ def test_wanted_tokens_are_met_with_small_cells_whole(spark):
     assert [r.keep_probability for r in keep_probabilities(cells, 1200.0).orderBy("source").collect()] == [1.0, 1.0, 1.0, 0.0]
 
 
+def test_small_tables_are_sampled_at_the_wanted_share(spark):
+    docs = spark.createDataFrame([(i, f"word{i} " * 20, "a", "en") for i in range(400)], "doc_id long, text string, source string, lang string")
+    assert 70 < sample_mix(docs, share=0.25).count() < 130
+
+
+def test_pipeline_stages_on_odd_rows(spark, tmp_path):
+    """Made-up rows with NULLs, empty texts, repeats and columns named like the stages' own."""
+    prose = "the quick brown fox jumps over the lazy dog while the old farmer looks at the sky and waits for rain"
+    rows = [(1, prose, "en", "a", 1.5, True), (1, prose, "en", "a", 1.5, True), (2, None, None, None, None, None), (3, "", "en", "b", 0.0, False),
+            (None, prose + " today", None, "a", 2.0, None), (4, "word " * 60_000, "en", "b", 3.0, True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, quality_score double, fp boolean")
+    tables = {"documents": docs, "labels": spark.createDataFrame([(1, 1, 0), (9, None, 1)], "doc_id long, quality int, toxic int"),
+              "benchmark": spark.createDataFrame([(1, "who wrote the old farmer and the sea"), (2, None)], "item_id long, text string")}
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    for given in (docs, docs.limit(0)):
+        for _, stage in corpus_pipeline.STAGES:
+            found = stage(spark, given, str(tmp_path))
+            assert found.columns[:6] == docs.columns
+            kept = found.select("doc_id", "quality_score").distinct().collect()
+            assert {tuple(r) for r in kept} <= {(r[0], r[4]) for r in rows} and found.count() <= given.count()
+
+
 def test_pipeline_keeps_the_columns_and_filters(spark, small):
     given = spark.read.parquet(f"{small}/documents.parquet")
     result = corpus_pipeline.run(spark, small)
