@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.llm.contamination import drop_contaminated
 from starmart.llm.mixture import sample_mix
@@ -19,18 +20,21 @@ from starmart.session import ensure_checkpoint_dir
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose nearest labelled documents are mostly poor text."""
-    scored = score_quality(docs, spark.read.parquet(f"{root}/labels.parquet"), spark.read.parquet(f"{root}/documents.parquet"))
-    return scored.where("quality_score >= 0.3").drop("quality_score")
+    """Drop documents whose nearest labelled documents are mostly poor text. NULL and empty texts get the labels' mean."""
+    score = "quality_score"
+    while score in docs.columns:
+        score += "_"
+    scored = score_quality(docs, spark.read.parquet(f"{root}/labels.parquet"), spark.read.parquet(f"{root}/documents.parquet"), output=score)
+    return scored.where(F.col(score) >= 0.3).drop(score)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: the smallest id, or a repeated row once. Texts without words are one group."""
     return drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def keep_unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item, which NULL and empty texts never do."""
     return drop_contaminated(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
 
 
@@ -40,7 +44,7 @@ def redact(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Draw the documents of the training mix."""
+    """Draw the documents of the training mix; a NULL source or language is a value of its own."""
     return sample_mix(docs)
 
 
