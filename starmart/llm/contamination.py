@@ -13,6 +13,7 @@ All of it is SQL expressions and joins on window hashes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,14 +26,16 @@ WINDOW = 5
 NAME, NUMBER, UNIT = "", "", ""
 #: The same for a capitalised word that no small letter precedes: a name, or the first word of a sentence.
 CAPITAL = "\uf8f0"
-UNITS = ("km|cm|mm|kg|mg|ml|mph|kmh|miles?|met(?:er|re)s?|grams?|lit(?:er|re)s?|pounds?|ounces?|inch(?:es)?|feet|foot|"
-         "seconds?|minutes?|hours?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent|[mglsh]")
-#: (pattern, replacement): a name is a capitalised word after a small letter, a unit follows a number, and a number
-#: includes its separators.
-SLOTS = ((r"\p{Lu}(?<=\p{Ll},? .)\p{Ll}+", f"{NAME}$0"),
-         (rf"\p{{Lu}}(?<![\p{{L}}\p{{M}}\p{{N}}{NAME}].)\p{{Ll}}+", f"{CAPITAL}$0"),
-         (rf"(?<=[0-9]) ?({UNITS})(?![\p{{L}}\p{{N}}])", f" {UNIT}$1"),
-         (r"[0-9]+(?:[.,][0-9]+)*", f"{NUMBER}$0"))
+#: English number words; several in a row are one number.
+NUMBER_WORDS = ("one|two|three|four|five|six|seven|eight|nine|ten|eleven|twelve|thirteen|fourteen|fifteen|sixteen|seventeen|"
+                "eighteen|nineteen|twenty|thirty|forty|fifty|sixty|seventy|eighty|ninety|hundred|thousand|million")
+WHOLE = r"(?![\p{L}\p{M}])"
+#: (pattern, replacement), in this order. A number is digits with their separators or number words, and the word behind
+#: it is its unit, which may be missing. A name is a capitalised word after a small letter.
+SLOTS = ((rf"((?<![\p{{L}}\p{{M}}\p{{N}}])(?:{NUMBER_WORDS}){WHOLE}(?:[ -](?:{NUMBER_WORDS}){WHOLE})*+|[0-9]++(?:[.,][0-9]++)*+)"
+          r"(?:[ -]?(\p{L}[\p{L}\p{M}]*+))?", f" {NUMBER}$1 {UNIT}$2"),
+         (r"\p{Lu}(?<=\p{Ll},? .)\p{Ll}+", f"{NAME}$0"),
+         (rf"\p{{Lu}}(?<![\p{{L}}\p{{M}}\p{{N}}{NAME}].)\p{{L}}+", f"{CAPITAL}$0"))
 IN_WORDS = rf"\p{{L}}\p{{M}}\p{{N}}{NAME}{NUMBER}{UNIT}{CAPITAL}"
 BETWEEN_WORDS = rf"(?:[^{IN_WORDS}.,]|(?<![0-9])[.,]|[.,](?![0-9]))+"
 #: Least part of a word's rows that have it in small letters, if it is a common word and no name.
@@ -46,7 +49,7 @@ def _words(text: str, keep_values: bool = True) -> Column:
     marked = F.coalesce(text, F.lit(""))
     for pattern, replacement in SLOTS:
         named = replacement[0] in (NAME, CAPITAL)
-        marked = F.regexp_replace(marked, pattern, replacement if keep_values or named else replacement.replace("$0", "").replace("$1", ""))
+        marked = F.regexp_replace(marked, pattern, replacement if keep_values or named else re.sub(r"\$\d", "", replacement))
     return F.array_remove(F.split(F.lower(marked), BETWEEN_WORDS), "")
 
 
@@ -114,7 +117,8 @@ def _slots_agree(shift: Column, least_share: float) -> Column:
     both = F.transform("item_words", lambda w, i: F.struct(w.alias("item"), F.get("doc_words", i + shift).alias("doc")))
     slots = F.array_distinct(F.filter(both, lambda p: is_slot(p["item"]) & (F.substring(p["item"], 1, 1) == F.substring(p["doc"], 1, 1))))
     values = F.array_distinct(F.transform(slots, lambda p: p["item"]))
-    return F.when(F.forall("item_words", is_slot), F.forall(both, lambda p: p["item"].eqNullSafe(p["doc"]))).otherwise(
+    same = F.forall(both, lambda p: (p["item"] == UNIT) | p["item"].eqNullSafe(p["doc"]))  # the item may end before a unit
+    return F.when(F.forall("item_words", is_slot), same).otherwise(
         F.size(values) >= least_share * F.size(slots))
 
 
