@@ -31,8 +31,8 @@ NUMBER_WORDS = ("one|two|three|four|five|six|seven|eight|nine|ten|eleven|twelve|
                 "eighteen|nineteen|twenty|thirty|forty|fifty|sixty|seventy|eighty|ninety|hundred|thousand|million")
 WHOLE = r"(?![\p{L}\p{M}])"
 #: (pattern, replacement), in this order. A number is digits with their separators or number words, and the word behind
-#: it is its unit, which may be missing. A name is a capitalised word after a small letter.
-SLOTS = ((rf"((?<![\p{{L}}\p{{M}}\p{{N}}])(?:{NUMBER_WORDS}){WHOLE}(?:[ -](?:{NUMBER_WORDS}){WHOLE})*+|[0-9]++(?:[.,][0-9]++)*+)"
+#: it is its unit, which may be missing; number words are only looked for at their first letters. A name is a capitalised word after a small letter.
+SLOTS = ((rf"((?=[efhmnost])(?<![\p{{L}}\p{{M}}\p{{N}}])(?:{NUMBER_WORDS}){WHOLE}(?:[ -](?:{NUMBER_WORDS}){WHOLE})*+|[0-9]++(?:[.,][0-9]++)*+)"
           r"(?:[ -]?(\p{L}[\p{L}\p{M}]*+))?", f" {NUMBER}$1 {UNIT}$2"),
          (r"\p{Lu}(?<=\p{Ll},? .)\p{Ll}+", f"{NAME}$0"),
          (rf"\p{{Lu}}(?<![\p{{L}}\p{{M}}\p{{N}}{NAME}].)\p{{L}}+", f"{CAPITAL}$0"))

@@ -35,7 +35,7 @@ def tempered_targets(cells: DataFrame, exponent: float = 0.7) -> DataFrame:
     sums = cells.select("tokens", F.explode(F.array(*[F.struct(F.lit(m).alias("margin"), F.col(m).alias("value")) for m in MARGINS]))
                         .alias("m")).groupBy("m.margin", "m.value").agg(F.sum("tokens").alias("tokens"))
     flat = F.pow("tokens", F.lit(exponent))
-    sums = sums.withColumn("flat", flat).transform(stored)
+    sums = sums.withColumn("flat", flat)
     totals = sums.groupBy("margin").agg(F.sum("flat").alias("total"))
     return sums.join(F.broadcast(totals), "margin").select("margin", "value", (F.col("flat") / F.col("total")).alias("target"))
 
@@ -59,11 +59,11 @@ def fit_weights(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-4) -
     while gap > tolerance and gap < 0.99 * before:
         before, step = gap, fitted.withColumn("gap", F.lit(0.0))
         for m in MARGINS:
-            step = (step.join(step.groupBy(m).agg(F.sum("weight").alias("total")).transform(stored), m)
+            step = (step.join(step.groupBy(m).agg(F.sum("weight").alias("total")), m)
                     .withColumn("gap", F.greatest("gap", F.abs(F.col("total") - F.col(f"{m}_target"))))
                     .withColumn("weight", F.when(F.col("total") > 0, F.col("weight") * F.col(f"{m}_target") / F.col("total"))
-                                .otherwise(0.0)).drop("total").transform(stored))
-        fitted = step
+                                .otherwise(0.0)).drop("total"))
+        fitted = step.transform(stored)
         gap = fitted.agg(F.max("gap")).first()[0] or 0.0
         fitted = fitted.drop("gap")
     return fitted.select(*MARGINS, "tokens", "weight")
