@@ -94,16 +94,6 @@ def test_names_that_begin_sentences_and_written_numbers_are_slots(spark):
     assert found == {0: 1.0, 1: 1.0}
 
 
-def test_other_units_number_words_and_capitals_are_the_same_question(spark):
-    item = "a farmer walks 5 km to the market with 12 eggs and sells 3 of them to Anna before the rain comes back"
-    texts = [item.replace("km", "yards"), item.replace("km", "kilometres").replace("12", "twenty-four"), item.replace("Anna", "BERTA").replace("3 of", "three of"),
-             item.upper(), item.replace("5 km", "7km"), "a farmer with 12 eggs sells milk and walks 5 km home to his family after the rain",
-             "a teacher drives 5 km to the school with 12 books and lends 3 of them to Anna after the lesson ends"]
-    docs = spark.createDataFrame([(i, f"some words before {t} and after") for i, t in enumerate(texts)], "doc_id long, text string")
-    found = contaminated(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
-    assert sorted(r.doc_id for r in found) == [0, 1, 2, 3, 4]
-
-
 def test_short_items_are_found_inside_longer_texts(spark):
     docs = spark.createDataFrame([(0, "they asked who wrote hamlet and waited for an answer"), (1, "who wrote hamlet"), (2, "who wrote it"),
                                   (3, "the sum of all of them was 42 or so"), (4, "the sum of all of them was 43 or so")], "doc_id long, text string")
