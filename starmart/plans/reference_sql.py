@@ -39,6 +39,7 @@ ORDER = [
     "ingest_raw_dumps", "build_warehouse", "publish_warehouse", "warehouse_row_counts",
     "export_collaboration_reports", "tsv_dump_roundtrip", "collaboration_components",
     "published_warehouse_audit", "series_profile", "title_rating_history", "load_title_dump",
+    "dim_title_history", "season_ratings_stream",
 ]
 
 

@@ -57,6 +57,12 @@ class SeriesScope:
     min_start_year: int = 2000
 
 
+def series_in_scope(titles: DataFrame, scope: SeriesScope = SeriesScope()) -> DataFrame:
+    """Rows of the title table that are series in scope; a NULL start year is out."""
+    return titles.where((F.col("titleType") == scope.title_type) & (F.col("isAdult") == scope.is_adult)
+                        & (F.col("startYear") >= scope.min_start_year))
+
+
 def _table(fn):
     """Memoize a warehouse table per instance, unless replaced through ``use``."""
     name = fn.__name__
@@ -156,11 +162,7 @@ class Warehouse:
 
     @property
     def series(self) -> DataFrame:
-        """Raw title rows of the series in scope; a NULL start year is out."""
-        tb = self.raw.title_basics
-        s = self.scope
-        return tb.where((F.col("titleType") == s.title_type) & (F.col("isAdult") == s.is_adult)
-                        & (F.col("startYear") >= s.min_start_year))
+        return series_in_scope(self.raw.title_basics, self.scope)
 
     @_table
     def dim_filter(self) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import collaboration as c
 from starmart.plans import feed as f
+from starmart.plans import forecast as o
 from starmart.plans import jobs as j
 from starmart.plans import network as n
 from starmart.plans import participation as p
@@ -21,6 +22,7 @@ from starmart.plans import reach as e
 from starmart.plans import refresh as u
 from starmart.plans import same_people as d
 from starmart.plans import title_dump as t
+from starmart.plans import title_history as i
 from starmart.plans import warehouse as w
 from starmart.streaming import feed_stream as s
 
@@ -126,6 +128,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "series_rating_phases": h.series_rating_phases,
     "possible_duplicate_people": d.possible_duplicate_people,
     "participant_reach": e.participant_reach,
+    "next_season_rating": o.next_season_rating,
+    "dim_title_history": i.dim_title_history,
+    "season_ratings_stream": s.season_ratings_stream,
     "ingest_raw_dumps": j.ingest_raw_dumps,
     "build_warehouse": j.build_warehouse,
     "publish_warehouse": j.publish_warehouse,

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the daily rating feed.
 
-Both jobs are stateful streaming aggregations in update mode. Each micro-batch
+The jobs are stateful streaming aggregations in update mode. Each micro-batch
 emits the new complete state of the keys it touched; the sink appends those
 rows to ``<target>/updates/batch_id=N`` (overwriting that one folder, so a batch
 replayed after a restart writes the same files again), and the table is read as
@@ -15,7 +15,7 @@ rows update their key correctly and repeated rows only add to the counts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.buckets import utc_month
 from starmart.plans.feed import latest_observations
+from starmart.plans.ratings import exact_mean
+from starmart.plans.warehouse import Warehouse
 from starmart.schemas import RAW_SCHEMAS
 from starmart.session import work_root
 from starmart.sources.sinks import path_exists
@@ -82,11 +84,12 @@ def _batch_writer(target: str):
 
 
 def start_upsert_stream(state: DataFrame, target: str, checkpoint: str, available_now: bool = True,
-                        processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregation into the versioned upsert table at ``target``."""
+                        processing_time: str | None = None, name: str | None = None,
+                        write: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Run a streaming aggregation into the versioned upsert table at ``target``, or into what ``write`` fills."""
     writer = (state.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(target)))
+              .foreachBatch(write or _batch_writer(target)))
     if name:
         writer = writer.queryName(name)
     if processing_time:
@@ -126,6 +129,8 @@ def compact_upsert_table(spark: SparkSession, target: str, keys: Sequence[str],
 LATEST_SCHEMA = "tconst string, averageRating double, numVotes bigint, dump_ts timestamp, observations bigint"
 GROWTH_SCHEMA = ("tconst string, month_start timestamp, first_votes bigint, last_votes bigint, votes_gained bigint, "
                  "min_rating double, max_rating double, observations bigint")
+EPISODE_SCHEMA = "tconst string, sk_season_id string, averageRating double, numVotes bigint, dump_ts timestamp"
+SEASON_SCHEMA = "sk_season_id string, rated_episodes bigint, total_votes bigint, avg_rating double, latest_dump timestamp"
 
 
 def run_latest_ratings(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -145,6 +150,52 @@ def run_monthly_growth(spark: SparkSession, source: str, target: str, checkpoint
     return read_upsert_table(spark, target, ["tconst", "month_start"], GROWTH_SCHEMA)
 
 
+def season_figures(latest: DataFrame) -> DataFrame:
+    """Per season: its observed episodes, their votes and mean rating, and the newest dump among them."""
+    return latest.groupBy("sk_season_id").agg(
+        F.count(F.lit(1)).alias("rated_episodes"), F.sum("numVotes").alias("total_votes"),
+        exact_mean("averageRating").alias("avg_rating"), F.max("dump_ts").alias("latest_dump"))
+
+
+def _season_writer(target: str, episodes: DataFrame, compact_every: int):
+    """Keeps two upsert tables: the latest observation per episode, and from it the figures of each season it touches.
+
+    A season's figures are computed anew from its episodes, never added up, so a batch that is replayed after a stop
+    writes the same rows again.
+    """
+    latest, keys = f"{target}/episodes", ["tconst", "sk_season_id"]
+    write_latest, write_seasons = _batch_writer(latest), _batch_writer(f"{target}/seasons")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_latest(batch.join(episodes, "tconst").select("tconst", "sk_season_id", "averageRating", "numVotes", "dump_ts"), batch_id)
+        touched = (spark.read.schema(EPISODE_SCHEMA).parquet(f"{latest}/updates/batch_id={batch_id}")
+                   .select("sk_season_id").distinct())
+        current = read_upsert_table(spark, latest, keys, EPISODE_SCHEMA)
+        write_seasons(season_figures(current.join(touched, "sk_season_id", "left_semi")), batch_id)
+        if batch_id % compact_every == compact_every - 1:
+            compact_upsert_table(spark, latest, keys, EPISODE_SCHEMA)
+
+    return write
+
+
+def run_season_ratings(spark: SparkSession, source: str, dim_episode: DataFrame, target: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None, file_glob: str | None = None,
+                       compact_every: int = 50) -> DataFrame:
+    """Process everything available in the feed, then return the rating and votes of every season with observed episodes.
+
+    An episode counts with its latest observation. Feed rows of other titles and episodes without a season count
+    nowhere. Every ``compact_every`` batches, the episodes' table gets a snapshot, so a batch never reads the whole log.
+    """
+    episodes = (dim_episode.where("sk_season is not null")
+                .select(F.col("sk_episode").alias("tconst"), F.concat("sk_title", F.lit("_s"), "sk_season").alias("sk_season_id"))
+                .distinct())
+    feed = read_feed_stream(spark, source, max_files_per_trigger, file_glob).join(episodes, "tconst", "left_semi")
+    start_upsert_stream(latest_observations(feed), target, checkpoint,
+                        write=_season_writer(target, episodes, compact_every)).awaitTermination()
+    return read_upsert_table(spark, f"{target}/seasons", ["sk_season_id"], SEASON_SCHEMA)
+
+
 # -- queries over a raw root ---------------------------------------------------------
 
 # The feed in a folder of raw tables. As a pattern, it names a stream's source whether it is one file or a folder of them.
@@ -161,3 +212,9 @@ def monthly_vote_growth(spark: SparkSession, root: str) -> DataFrame:
     """Stream the whole feed of ``root`` into a fresh monthly growth table and return it."""
     work = work_root(spark, "monthly-growth")
     return run_monthly_growth(spark, f"{root}/{FEED}", f"{work}/table", f"{work}/checkpoint")
+
+
+def season_ratings_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the whole feed of ``root`` into a fresh table of season ratings and return it."""
+    work = work_root(spark, "season-ratings")
+    return run_season_ratings(spark, f"{root}/{FEED}", Warehouse.shared(spark, root).dim_episode, f"{work}/table", f"{work}/checkpoint")

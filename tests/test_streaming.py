@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same, duck
 from starmart.plans import reference_sql
+from starmart.plans.warehouse import Warehouse
 from starmart.streaming import feed_stream as fs
 
 
@@ -79,3 +80,18 @@ def test_a_feed_folder_gives_utc_months_in_any_session(spark, tiny, tmp_path):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     expected["month_start"] = [int(m.timestamp()) for m in expected["month_start"]]
     assert_same(growth, expected)
+
+
+def test_season_figures_survive_restart_and_compaction(spark, tiny, tmp_path):
+    staged = stage_feed(spark, tiny, str(tmp_path / "staged"))
+    expected = duck(tiny).execute(reference_sql.statement("season_ratings_stream")).df()
+    episodes = Warehouse.shared(spark, tiny).dim_episode
+    inbox, target = str(tmp_path / "inbox"), str(tmp_path / "table")
+
+    def run():
+        return fs.run_season_ratings(spark, inbox, episodes, target, str(tmp_path / "checkpoint"), max_files_per_trigger=1, compact_every=2)
+
+    move_into(spark, staged[3:], inbox)  # newer observations arrive first
+    assert 0 < run().count() <= len(expected)
+    move_into(spark, [*staged[:3], staged[1]], inbox)
+    assert_same(run().toPandas(), expected)
