@@ -33,12 +33,22 @@ def null_keys(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
         F.lit(table).alias("table_name"), "key_column", F.col("null_count").cast("long"))
 
 
+def key_counts(df: DataFrame, keys: Sequence[str], rows_per_partition: int = 500_000) -> DataFrame:
+    """(keys, occurrences) for every key.
+
+    Nearly all keys are unique, so counting before the shuffle saves nothing and holds all keys that a task reads in memory.
+    Rows are dealt out by key first, to as many partitions as keep the keys of a task few at any size of the table.
+    """
+    parts = max(1, -(-df.count() // rows_per_partition))
+    return df.select(*keys).repartition(parts, *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences"))
+
+
 def duplicate_keys(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
     """Every key held by two or more rows: (table_name, key_value, occurrences).
 
     NULL keys group together and are written as ``\\N`` in ``key_value``.
     """
-    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
+    groups = key_counts(df, keys).where(F.col("occurrences") > 1)
     key_value = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("\\N")) for k in keys])
     return groups.select(F.lit(table).alias("table_name"), key_value.alias("key_value"), "occurrences")
 
@@ -79,7 +89,7 @@ def raw_rules(table: str) -> dict[str, F.Column]:
 
 def validate_table(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
     """Row and column counts, NULL key values and duplicated-key rows, from one grouping."""
-    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
+    groups = key_counts(df, keys).withColumnRenamed("occurrences", "_c")
     nulls = sum((F.col(k).isNull().cast("long") for k in keys), F.lit(0).cast("long"))
     stats = groups.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("row_count"),
                        F.coalesce(F.sum(nulls * F.col("_c")), F.lit(0)).alias("null_key_values"),
