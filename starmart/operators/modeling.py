@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.lists import json_string_list, split_list
 from starmart.operators.ranking import dense_rank_keys
+from starmart.session import shuffled
 
 
 def explode_list(df: DataFrame, col: str, out: str, sep: str = ",") -> DataFrame:
@@ -48,7 +49,7 @@ def bridge_weights(df: DataFrame, owner: str | Sequence[str], out: str) -> DataF
     counts = (df.groupBy(*[F.col(o).alias(k) for o, k in zip(owners, keys)])
               .agg((F.lit(1.0) / F.count(F.lit(1))).alias(out)))
     cond = [F.col(o).eqNullSafe(F.col(k)) for o, k in zip(owners, keys)]
-    return df.join(counts, cond).drop(*keys)
+    return df.join(shuffled(counts), cond).drop(*keys)
 
 
 def explode_json_list(df: DataFrame, col: str, out: str | None = None, rank_col: str = "char_rank") -> DataFrame:
@@ -100,5 +101,5 @@ def co_occurrence(df: DataFrame, basket: str, item: str, by: Sequence[str] = (),
     members = df.select(*keys, item).distinct()
     a = members.select(*keys, F.col(item).alias(left))
     b = members.select(*keys, F.col(item).alias(right))
-    pairs = a.join(b, keys).where(F.col(left) < F.col(right))
+    pairs = a.join(shuffled(b), keys).where(F.col(left) < F.col(right))
     return pairs.groupBy(*by, left, right).agg(F.count(F.lit(1)).alias(count_col))

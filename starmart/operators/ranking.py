@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import ensure_checkpoint_dir
+from starmart.session import ensure_checkpoint_dir, shuffled
 
 
 def dense_rank_keys(df: DataFrame, key: str, rank_col: str = "rank",
@@ -43,7 +43,7 @@ def dense_group_key(df: DataFrame, key: str, prefix: str, out: str,
                     candidates: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = ``prefix`` + dense rank of ``key`` among ``candidates`` (default ``df``)."""
     ranks = dense_rank_keys(candidates if candidates is not None else df, key, "_grp_rank")
-    return (df.join(ranks, key, "left")
+    return (df.join(shuffled(ranks), key, "left")
             .withColumn(out, F.concat(F.lit(prefix), F.col("_grp_rank").cast("string")))
             .drop("_grp_rank"))
 

@@ -16,16 +16,17 @@ from starmart.functions.numeric import half_even_ratio
 from starmart.operators.quantiles import exact_percentiles, value_histogram
 from starmart.operators.ranking import top_n_per_group
 from starmart.plans.warehouse import Warehouse
+from starmart.session import shuffled
 
 
 def _names(dim_person: DataFrame, *extra: str) -> DataFrame:
-    return dim_person.select("sk_person", "primaryName", *extra)
+    return shuffled(dim_person.select("sk_person", "primaryName", *extra))
 
 
 def dated_fact(fact: DataFrame, dim_title: DataFrame) -> DataFrame:
     """Participations with the series premiere year and decade; undated rows dropped."""
     years = dim_title.select("sk_title", "startYear")
-    return (fact.join(years, "sk_title")
+    return (fact.join(shuffled(years), "sk_title")
             .where(F.col("startYear").isNotNull())
             .withColumn("decade", (F.floor(F.col("startYear") / 10) * 10).cast("int")))
 
@@ -34,7 +35,7 @@ def participations_with_genres(fact: DataFrame, bridge_genres: DataFrame, dim_ge
     """Distinct (person, name, title, genre) rows of participations on series with genres."""
     genres = bridge_genres.select("sk_title", "sk_genre").join(dim_genres, "sk_genre").select("sk_title", "genre_nm")
     return (fact.select("sk_person", "primaryName", "sk_title").distinct()
-            .join(genres, "sk_title")
+            .join(shuffled(genres), "sk_title")
             .select("sk_person", "primaryName", "sk_title", "genre_nm")
             .distinct())
 
@@ -117,7 +118,7 @@ def known_vs_actual(known: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def genre_diversity(fact: DataFrame, bridge_genres: DataFrame, dim_person: DataFrame, n: int = 20) -> DataFrame:
-    rows = fact.select("sk_person", "sk_title").join(bridge_genres.select("sk_title", "sk_genre"), "sk_title")
+    rows = fact.select("sk_person", "sk_title").join(shuffled(bridge_genres.select("sk_title", "sk_genre")), "sk_title")
     per = rows.groupBy("sk_person").agg(F.countDistinct("sk_genre").alias("distinct_genres_count"),
                                         F.count(F.lit(1)).alias("participation_count"))
     top = top_n_per_group(per, [], [F.desc("distinct_genres_count"), F.desc("participation_count"),
@@ -215,7 +216,7 @@ def specialists_generalists(spec: DataFrame, n: int = 10, max_specialist: int =
 def role_genre_distribution(fact: DataFrame, bridge_genres: DataFrame, dim_genres: DataFrame) -> DataFrame:
     genres = bridge_genres.select("sk_title", "sk_genre").join(dim_genres, "sk_genre")
     return (fact.where(F.col("category").isNotNull()).select("sk_title", "category")
-            .join(genres, "sk_title")
+            .join(shuffled(genres), "sk_title")
             .groupBy("category", "genre_nm").agg(F.count(F.lit(1)).alias("role_count")))
 
 
@@ -401,4 +402,4 @@ def participants_vs_series_query(spark: SparkSession, root: str) -> DataFrame:
 
 def career_survival_query(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return career_survival(wh.dim_filter.select("sk_title", "sk_person").join(wh.dim_title.select("sk_title", "startYear"), "sk_title"))
+    return career_survival(wh.dim_filter.select("sk_title", "sk_person").join(shuffled(wh.dim_title.select("sk_title", "startYear")), "sk_title"))

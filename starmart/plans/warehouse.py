@@ -30,7 +30,7 @@ from starmart.functions.buckets import bucketize
 from starmart.functions.numeric import half_even_ratio, rint_round, tenths
 from starmart.operators.modeling import bridge_weights, explode_json_list, explode_list, list_weight, value_dimension
 from starmart.operators.ranking import dense_group_key, dense_rank_keys
-from starmart.session import work_root
+from starmart.session import shuffled, work_root
 from starmart.sources.catalog import RawTables, table_path
 
 # Build order: every table only depends on tables before it.
@@ -169,18 +169,18 @@ class Warehouse:
         """Distinct series-level credits: (sk_title, titleType, isAdult, sk_person)."""
         credits = self.raw.title_principals.select("tconst", "nconst")
         series = self.series.select("tconst", "titleType", "isAdult")
-        return (credits.join(series, "tconst")
+        return (credits.join(shuffled(series), "tconst")
                 .select(F.col("tconst").alias("sk_title"), "titleType", "isAdult",
                         F.col("nconst").alias("sk_person"))
                 .distinct())
 
     @property
     def _scope_titles(self) -> DataFrame:
-        return self.dim_filter.select("sk_title").distinct()
+        return shuffled(self.dim_filter.select("sk_title").distinct())
 
     @property
     def _scope_people(self) -> DataFrame:
-        return self.dim_filter.select("sk_person").distinct()
+        return shuffled(self.dim_filter.select("sk_person").distinct())
 
     # -- episodes ----------------------------------------------------------------
 
@@ -218,7 +218,7 @@ class Warehouse:
         rows = (explode_list(named, "primaryProfession", "profession_nm")
                 .join(self._scope_people.withColumnRenamed("sk_person", "nconst"), "nconst", "left_semi"))
         return (rows.join(self.dim_profession, "profession_nm")
-                .join(groups, "nconst")
+                .join(shuffled(groups), "nconst")
                 .select(F.col("nconst").alias("sk_person"), "sk_profession",
                         F.concat(F.lit("p_grp_"), F.col("_g").cast("string")).alias("sk_profession_group"),
                         "weight_factor_prf"))
@@ -228,7 +228,7 @@ class Warehouse:
         """People in scope with at least one profession."""
         groups = self.bridge_profession_group.select("sk_person", "sk_profession_group").distinct()
         names = self.raw.name_basics.select(F.col("nconst").alias("sk_person"), "primaryName", "birthYear", "deathYear")
-        return names.join(groups, "sk_person").select("sk_person", "primaryName", "birthYear", "deathYear",
+        return names.join(shuffled(groups), "sk_person").select("sk_person", "primaryName", "birthYear", "deathYear",
                                                       "sk_profession_group")
 
     # -- genres ----------------------------------------------------------------------
@@ -248,7 +248,7 @@ class Warehouse:
         rows = (explode_list(tagged, "genres", "genre_nm")
                 .join(self._scope_titles.withColumnRenamed("sk_title", "tconst"), "tconst", "left_semi"))
         return (rows.join(self.dim_genres, "genre_nm")
-                .join(groups, "tconst")
+                .join(shuffled(groups), "tconst")
                 .select(F.col("tconst").alias("sk_title"), "sk_genre",
                         F.concat(F.lit("g_grp_"), F.col("_g").cast("string")).alias("sk_genre_group"),
                         "weight_factor_gen"))
@@ -261,7 +261,7 @@ class Warehouse:
         groups = self.bridge_genres.select("sk_title", "sk_genre_group").distinct()
         titles = self.series.select(F.col("tconst").alias("sk_title"), "titleType", "primaryTitle", "originalTitle",
                                     "startYear", "endYear", "runtimeMinutes")
-        return titles.join(groups, "sk_title", "left").select(
+        return titles.join(shuffled(groups), "sk_title", "left").select(
             "sk_title", "titleType", "primaryTitle", "originalTitle", "startYear", "endYear", "runtimeMinutes",
             "sk_genre_group")
 
@@ -271,7 +271,7 @@ class Warehouse:
         credits = self.raw.title_principals.select("tconst", "ordering", "nconst", "category", "job", "characters")
         scope = self.dim_filter.select(F.col("sk_title").alias("tconst"), F.col("sk_person").alias("nconst"),
                                        "titleType")
-        rows = explode_json_list(credits.join(scope, ["tconst", "nconst"]), "characters", "characters", "char_rank")
+        rows = explode_json_list(credits.join(shuffled(scope), ["tconst", "nconst"]), "characters", "characters", "char_rank")
         rows = rows.withColumn("sk_role", F.concat_ws("_", "nconst", "tconst", F.col("ordering").cast("string"),
                                                       F.col("char_rank").cast("string")))
         # Rows that share a role key keep the smallest (category, job, characters), NULL first.
@@ -285,7 +285,7 @@ class Warehouse:
         """In-scope known-for pairs, grouped by title, weighted 1 / pairs of the person."""
         rows = (explode_list(self.raw.name_basics.select("nconst", "knownForTitles"), "knownForTitles", "sk_title")
                 .select("sk_title", F.col("nconst").alias("sk_person")))
-        rows = rows.join(self.dim_filter.select("sk_title", "sk_person"), ["sk_title", "sk_person"], "left_semi")
+        rows = rows.join(shuffled(self.dim_filter.select("sk_title", "sk_person")), ["sk_title", "sk_person"], "left_semi")
         rows = dense_group_key(rows, "sk_title", "kwn_t_grp_", "sk_kwn_title_group")
         return bridge_weights(rows, "sk_person", "weighting_factor_grp").select(
             "sk_title", "sk_person", "sk_kwn_title_group", "weighting_factor_grp")
@@ -299,9 +299,9 @@ class Warehouse:
         titles = self.dim_title.select("sk_title", "titleType", "primaryTitle", "runtimeMinutes", "sk_genre_group")
         people = self.dim_person.select("sk_person", "primaryName", "sk_profession_group")
         known = self.bridge_kwn_titles.select("sk_person", "sk_title", "sk_kwn_title_group").distinct()
-        fact = (roles.join(titles, "sk_title")
-                .join(people, "sk_person", "left")
-                .join(known, ["sk_person", "sk_title"], "left"))
+        fact = (roles.join(shuffled(titles), "sk_title")
+                .join(shuffled(people), "sk_person", "left")
+                .join(shuffled(known), ["sk_person", "sk_title"], "left"))
         return fact.select("sk_person", "primaryName", "sk_title", "titleType", "primaryTitle", "runtimeMinutes",
                            "sk_genre_group", "sk_role", "category", "job", "characters", "sk_profession_group",
                            "sk_kwn_title_group", F.lit(1).alias("participation_count"))
@@ -310,12 +310,12 @@ class Warehouse:
     def fact_ratings(self) -> DataFrame:
         """Episode-level credits of rated in-scope episodes whose category is a profession."""
         episodes = self.dim_episode.select(F.col("sk_episode").alias("tconst"), "sk_title")
-        rated = self.raw.title_ratings.join(episodes, "tconst")
+        rated = self.raw.title_ratings.join(shuffled(episodes), "tconst")
         credits = self.raw.title_principals.select("tconst", "nconst", "category")
         professions = self.dim_profession.withColumnRenamed("profession_nm", "category")
-        rows = (rated.join(credits, "tconst")
+        rows = (rated.join(shuffled(credits), "tconst")
                 .join(professions, "category")
-                .join(self.dim_title.select("sk_title", "sk_genre_group"), "sk_title", "left"))
+                .join(shuffled(self.dim_title.select("sk_title", "sk_genre_group")), "sk_title", "left"))
         return rows.select(F.col("tconst").alias("sk_episode"), F.col("nconst").alias("sk_person"), "sk_profession",
                            "sk_genre_group", F.col("averageRating").alias("average_rating"),
                            F.col("numVotes").alias("num_votes"))
@@ -344,8 +344,8 @@ class Warehouse:
         ratings = self.raw.title_ratings.select(F.col("tconst").alias("sk_episode"), "averageRating", "numVotes")
         runtime_source = self.raw.title_basics if self.runtime_from_all_titles else self.series
         runtimes = runtime_source.select(F.col("tconst").alias("sk_episode"), "runtimeMinutes")
-        rows = (episodes.join(ratings, "sk_episode", "left")
-                .join(runtimes, "sk_episode", "left")
+        rows = (episodes.join(shuffled(ratings), "sk_episode", "left")
+                .join(shuffled(runtimes), "sk_episode", "left")
                 .withColumn("_t", tenths("averageRating")))
         n_rated = F.count("_t")
         s1 = F.sum("_t")
@@ -369,10 +369,10 @@ class Warehouse:
         time = (self.dim_time.where(F.col("year").between(self.first_year, self.last_year))
                 .select("sk_time", F.col("year").alias("startYear")))
         genres = self.bridge_genres.select("sk_title", "sk_genre").distinct()
-        fact = (measures.join(self.dim_season, ["sk_title", "sk_season"])
-                .join(years, "sk_title")
+        fact = (measures.join(shuffled(self.dim_season), ["sk_title", "sk_season"])
+                .join(shuffled(years), "sk_title")
                 .join(time, "startYear")
-                .join(genres, "sk_title"))
+                .join(shuffled(genres), "sk_title"))
         return fact.select("sk_title", "sk_season_id", "sk_time", "sk_genre", "num_episodes", "total_runtime_min",
                            "total_votes", "avg_rating", "rating_max", "rating_min", "stddev_rating")
 
