@@ -17,6 +17,7 @@ from starmart.operators.quantiles import histogram_percentiles, value_histogram
 from starmart.operators.ranking import top_n_per_group
 from starmart.plans.participation import enriched_participations
 from starmart.plans.warehouse import Warehouse
+from starmart.session import shuffled
 
 
 def title_pairs(fact: DataFrame) -> DataFrame:
@@ -24,13 +25,13 @@ def title_pairs(fact: DataFrame) -> DataFrame:
     members = fact.select("sk_title", "sk_person").distinct()
     a = members.select("sk_title", F.col("sk_person").alias("person1_id"))
     b = members.select("sk_title", F.col("sk_person").alias("person2_id"))
-    return a.join(b, "sk_title").where(F.col("person1_id") < F.col("person2_id"))
+    return a.join(shuffled(b), "sk_title").where(F.col("person1_id") < F.col("person2_id"))
 
 
 def _with_names(pairs: DataFrame, names: DataFrame) -> DataFrame:
     n1 = names.select(F.col("sk_person").alias("person1_id"), F.col("primaryName").alias("person1_name"))
     n2 = names.select(F.col("sk_person").alias("person2_id"), F.col("primaryName").alias("person2_name"))
-    return pairs.join(n1, "person1_id", "left").join(n2, "person2_id", "left")
+    return pairs.join(shuffled(n1), "person1_id", "left").join(shuffled(n2), "person2_id", "left")
 
 
 def strongest_collaborations(pairs: DataFrame, dim_person: DataFrame, n: int = 30) -> DataFrame:
@@ -44,7 +45,7 @@ def strongest_collaborations(pairs: DataFrame, dim_person: DataFrame, n: int = 3
 def collaborations_by_genre(pairs: DataFrame, enriched: DataFrame) -> DataFrame:
     """Weighted edges per genre: titles of that genre shared by each pair."""
     title_genres = enriched.select("sk_title", F.col("genre_nm").alias("genre")).distinct()
-    edges = (pairs.join(title_genres, "sk_title")
+    edges = (pairs.join(shuffled(title_genres), "sk_title")
              .groupBy("genre", "person1_id", "person2_id").agg(F.count(F.lit(1)).alias("shared_titles_count")))
     names = enriched.groupBy("sk_person").agg(F.max("primaryName").alias("primaryName"))
     return _with_names(edges, names).select("genre", "person1_id", "person2_id", "shared_titles_count",
@@ -168,7 +169,7 @@ def collaboration_totals(edges: DataFrame, fact: DataFrame) -> DataFrame:
 def person_profile(fact: DataFrame, dim_title: DataFrame, enriched: DataFrame, summary: DataFrame) -> DataFrame:
     """One row per participant: activity, runtime, genre breadth, collaboration strength and years."""
     years = dim_title.select("sk_title", "startYear")
-    per = (fact.join(years, "sk_title")
+    per = (fact.join(shuffled(years), "sk_title")
            .groupBy("sk_person").agg(
                F.max("primaryName").alias("primaryName"), F.count(F.lit(1)).alias("participations"),
                F.countDistinct("sk_title").alias("titles"),
@@ -176,7 +177,7 @@ def person_profile(fact: DataFrame, dim_title: DataFrame, enriched: DataFrame, s
                F.min("startYear").alias("first_year"), F.max("startYear").alias("last_year")))
     genres = enriched.groupBy("sk_person").agg(F.countDistinct("genre_nm").alias("num_genres"))
     strength = summary.select("sk_person", "total_collab_strength")
-    return (per.join(genres, "sk_person", "left").join(strength, "sk_person", "left")
+    return (per.join(shuffled(genres), "sk_person", "left").join(shuffled(strength), "sk_person", "left")
             .select("sk_person", "primaryName", "participations", "titles", "total_runtime_minutes",
                     F.coalesce("num_genres", F.lit(0)).cast("long").alias("num_genres"),
                     F.coalesce("total_collab_strength", F.lit(0)).cast("long").alias("total_collab_strength"),

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from starmart.plans.participation import most_active
+from starmart.plans.collaboration import collaborations_by_genre, title_pairs
+from starmart.plans.participation import most_active, participations_with_genres
 from starmart.plans.warehouse import Warehouse
 
 #: Keys of small tables: genres, professions and the partitions of a numbering.
@@ -20,3 +21,9 @@ def sent_to_all(df) -> set[str]:
 def test_participations_deal_out_their_joins(spark, tiny):
     wh = Warehouse.from_root(spark, tiny)
     assert sent_to_all(most_active(wh.fact_participations, wh.dim_person)) <= SMALL
+
+
+def test_pairs_deal_out_their_joins(spark, tiny):
+    wh = Warehouse.from_root(spark, tiny)
+    enriched = participations_with_genres(wh.fact_participations, wh.bridge_genres, wh.dim_genres)
+    assert sent_to_all(collaborations_by_genre(title_pairs(wh.fact_participations), enriched)) <= SMALL
