@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import ensure_checkpoint_dir, stored
+from starmart.session import ensure_checkpoint_dir, shuffled, stored
 
 
 def connected_components(members: DataFrame, node: str, group: str, max_rounds: int | None = None) -> DataFrame:
@@ -32,17 +32,17 @@ def connected_components(members: DataFrame, node: str, group: str, max_rounds:
         if max_rounds is not None and rounds == max_rounds:
             raise RuntimeError(f"components still changed after {max_rounds} rounds")
         rounds += 1
-        group_min = m.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl")).transform(stored)
-        via_groups = m.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("nl"))
-        step = (labels.join(via_groups, "n", "left")
+        group_min = m.join(shuffled(labels), "n").groupBy("g").agg(F.min("label").alias("gl")).transform(stored)
+        via_groups = m.join(shuffled(group_min), "g").groupBy("n").agg(F.min("gl").alias("nl"))
+        step = (labels.join(shuffled(via_groups), "n", "left")
                 .select("n", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")))
         hop = labels.select(F.col("n").alias("label"), F.col("label").alias("hop_label"))
-        new_labels = (step.join(hop, "label")
+        new_labels = (step.join(shuffled(hop), "label")
                       .select("n", "old", F.least("label", "hop_label").alias("label")).transform(stored))
         changed = new_labels.where(F.col("label") != F.col("old")).limit(1).count() > 0
         labels = new_labels.select("n", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(F.col("n").alias(node), F.col("label").alias("component_id"),
+    return labels.join(shuffled(sizes), "label").select(F.col("n").alias(node), F.col("label").alias("component_id"),
                                               "component_size")
 
 

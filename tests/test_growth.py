@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
+from starmart.operators import graph
+from starmart.operators.graph import connected_components
 from starmart.plans.collaboration import collaborations_by_genre, title_pairs
 from starmart.plans.participation import most_active, participations_with_genres
 from starmart.plans.warehouse import Warehouse
@@ -18,6 +22,26 @@ def sent_to_all(df) -> set[str]:
     return set(re.findall(r"BroadcastHashJoin \[(?:coalesce\()?(\w+)#", plan))
 
 
+@pytest.fixture
+def steps(monkeypatch) -> list[set[str]]:
+    """What ``sent_to_all`` finds in each table that a loop writes."""
+    seen = []
+    for module in (graph,):
+        def watched(df, *name, write=module.stored):
+            seen.append(sent_to_all(df))
+            return write(df, *name)
+        monkeypatch.setattr(module, "stored", watched)
+    return seen
+
+
+def test_components_deal_out_their_joins(spark, steps):
+    members = spark.createDataFrame([("a", "1"), ("b", "1"), ("b", "2"), ("c", "2"), ("d", "3")], "p string, t string")
+    found = connected_components(members, "p", "t")
+    assert not sent_to_all(found)
+    assert sorted(tuple(r) for r in found.collect()) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)]
+    assert steps and not set().union(*steps)
+
+
 def test_participations_deal_out_their_joins(spark, tiny):
     wh = Warehouse.from_root(spark, tiny)
     assert sent_to_all(most_active(wh.fact_participations, wh.dim_person)) <= SMALL
