@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.graph import connected_components
-from starmart.session import stored
+from starmart.session import shuffled, stored
 
 
 def modularity(pairs: DataFrame, communities: DataFrame) -> float:
     """Modularity of ``communities`` (node, community) on ``pairs`` (a, b, weight), each pair once."""
     sides = [communities.select(F.col("node").alias(end), F.col("community").alias(f"c{end}")) for end in "ab"]
-    placed = pairs.join(sides[0], "a").join(sides[1], "b")
+    placed = pairs.join(shuffled(sides[0]), "a").join(shuffled(sides[1]), "b")
     inside = F.when(F.col("ca") == F.col("cb"), F.col("weight")).otherwise(0)
     ends = F.explode(F.array(F.struct(F.col("ca").alias("c"), inside.alias("i")), F.struct(F.col("cb").alias("c"), F.lit(0).cast("long").alias("i"))))
     sums = placed.select("weight", ends.alias("end")).groupBy("end.c").agg(F.sum("end.i").alias("i"), F.sum("weight").alias("d"))
@@ -37,12 +37,12 @@ def _settle(edges: DataFrame, nodes: DataFrame, twice_total: float, start: float
     now = nodes.select("node", "degree", F.col("node").alias("community"))
     best, highest, helped, turn = now.select("node", "community"), start, True, 0
     while helped:
-        near = (edges.join(now.select(F.col("node").alias("other"), "community"), "other")
+        near = (edges.join(shuffled(now.select(F.col("node").alias("other"), "community")), "other")
                 .select("node", "degree", "community", "weight", F.lit(False).alias("home")))
         own = now.select("node", "degree", "community", F.lit(0).cast("long").alias("weight"), F.lit(True).alias("home"))
         options = (near.unionByName(own).groupBy("node", "degree", "community")
                    .agg(F.sum("weight").alias("links"), F.max("home").alias("home"))
-                   .join(now.groupBy("community").agg(F.sum("degree").alias("total")), "community"))
+                   .join(shuffled(now.groupBy("community").agg(F.sum("degree").alias("total"))), "community"))
         others = F.col("total") - F.when(F.col("home"), F.col("degree")).otherwise(0)
         gain = F.col("links") - F.col("degree") * (others / F.lit(twice_total))
         # Of equal gains, home comes first, then a hash decides.
@@ -75,19 +75,19 @@ def communities(pairs: DataFrame, least_gain: float = 5e-3) -> DataFrame:
     placed, before = nodes.select("node", F.col("node").alias("community")), -1.0
     twice_total = float(nodes.agg(F.sum("degree")).first()[0] or 0)
     while twice_total:
-        found, reached = _settle(edges.join(nodes.select("node", "degree"), "node").transform(stored), nodes, twice_total, before, least_gain)
-        placed = (placed.join(found.select(F.col("node").alias("community"), F.col("community").alias("next")), "community")
+        found, reached = _settle(edges.join(shuffled(nodes.select("node", "degree")), "node").transform(stored), nodes, twice_total, before, least_gain)
+        placed = (placed.join(shuffled(found.select(F.col("node").alias("community"), F.col("community").alias("next"))), "community")
                   .select("node", F.col("next").alias("community")).transform(stored))
         if reached <= before + least_gain:
             break
         before = reached
         to = found.select(F.col("node").alias("other"), F.col("community").alias("to"))
-        merged = (edges.join(found, "node").join(to, "other")
+        merged = (edges.join(shuffled(found), "node").join(shuffled(to), "other")
                   .groupBy(F.col("community").alias("node"), F.col("to").alias("other")).agg(F.sum("weight").alias("weight")).transform(stored))
-        inner = (nodes.join(found, "node").groupBy(F.col("community").alias("node"))
+        inner = (nodes.join(shuffled(found), "node").groupBy(F.col("community").alias("node"))
                  .agg(F.sum("degree").alias("degree"), F.sum("inner").alias("kept")))
         loops = merged.where("node = other").select("node", F.col("weight").alias("joined"))
-        nodes = (inner.join(loops, "node", "left")
+        nodes = (inner.join(shuffled(loops), "node", "left")
                  .select("node", "degree", (F.col("kept") + F.coalesce("joined", F.lit(0))).alias("inner")).transform(stored))
         edges = merged.where("node != other")
     return _linked_inside(pairs, placed)
@@ -96,7 +96,7 @@ def communities(pairs: DataFrame, least_gain: float = 5e-3) -> DataFrame:
 def _linked_inside(pairs: DataFrame, placed: DataFrame) -> DataFrame:
     """Communities as connected groups: parts without a link between them become communities of their own."""
     sides = [placed.select(F.col("node").alias(end), F.col("community").alias(f"c{end}")) for end in "ab"]
-    inside = pairs.join(sides[0], "a").join(sides[1], "b").where("ca = cb")
+    inside = pairs.join(shuffled(sides[0]), "a").join(shuffled(sides[1]), "b").where("ca = cb")
     members = (inside.select(F.col("a").alias("node"), F.col("b").alias("hub"))
                .unionByName(placed.select("node", F.col("node").alias("hub"))))
     return connected_components(members, "node", "hub").select("node", F.col("component_id").alias("community"), F.col("component_size").alias("size"))

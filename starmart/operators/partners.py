@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.ranking import top_n_per_group
-from starmart.session import stored
+from starmart.session import shuffled, stored
 
 
 def both_ends(pairs: DataFrame) -> DataFrame:
@@ -32,11 +32,11 @@ def triangle_counts(pairs: DataFrame) -> DataFrame:
     """
     counts = partner_counts(pairs)
     a, b = F.struct(F.col("na").alias("n"), F.col("a").alias("id")), F.struct(F.col("nb").alias("n"), F.col("b").alias("id"))
-    arrows = (pairs.join(counts.select(F.col("node").alias("a"), F.col("partners").alias("na")), "a")
-              .join(counts.select(F.col("node").alias("b"), F.col("partners").alias("nb")), "b")
+    arrows = (pairs.join(shuffled(counts.select(F.col("node").alias("a"), F.col("partners").alias("na"))), "a")
+              .join(shuffled(counts.select(F.col("node").alias("b"), F.col("partners").alias("nb"))), "b")
               .select(F.least(a, b)["id"].alias("start"), F.greatest(a, b)["id"].alias("end")).transform(stored))
     first, second = arrows.withColumnRenamed("end", "a"), arrows.withColumnRenamed("end", "b")
-    corners = first.join(second, "start").where("a < b").join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"])
+    corners = first.join(shuffled(second), "start").where("a < b").join(shuffled(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))), ["a", "b"])
     return (corners.select(F.explode(F.array("start", "a", "b")).alias("node"))
             .groupBy("node").agg(F.count(F.lit(1)).alias("triangles")))
 
@@ -51,7 +51,7 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
     cores = ends.groupBy("node").agg(F.count(F.lit(1)).cast("int").alias("core")).transform(stored)
     total, before = cores.agg(F.sum("core")).first()[0], None
     while total != before:
-        levels = (ends.join(cores.select(F.col("node").alias("partner"), "core"), "partner")
+        levels = (ends.join(shuffled(cores.select(F.col("node").alias("partner"), "core")), "partner")
                   .groupBy("node", "core").agg(F.count(F.lit(1)).alias("n")))
         reaching = F.sum("n").over(Window.partitionBy("node").orderBy(F.desc("core")))
         cores = (levels.withColumn("reaching", reaching).groupBy("node")

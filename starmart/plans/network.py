@@ -17,6 +17,7 @@ from starmart.operators.ranking import top_n_per_group
 from starmart.operators.teams import shared_teams
 from starmart.plans.collaboration import pairs_of
 from starmart.plans.warehouse import Warehouse
+from starmart.session import shuffled
 
 
 def credit_members(fact: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def _for_everyone(wh: Warehouse, measures: DataFrame) -> DataFrame:
     """``measures`` of a node beside every person in scope and their number of partners, 0 for people without any."""
     people = wh.dim_filter.select("sk_person").distinct()
     counts = partner_counts(partner_pairs(wh)).withColumnRenamed("node", "sk_person")
-    return people.join(counts, "sk_person", "left").join(measures.withColumnRenamed("node", "sk_person"), "sk_person", "left").fillna(0)
+    return people.join(shuffled(counts), "sk_person", "left").join(shuffled(measures.withColumnRenamed("node", "sk_person")), "sk_person", "left").fillna(0)
 
 
 def collaboration_communities(spark: SparkSession, root: str) -> DataFrame:

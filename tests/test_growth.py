@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 
 import pytest
 
+from starmart.operators import communities as community_steps
 from starmart.operators import graph
+from starmart.operators.communities import communities
 from starmart.operators.graph import connected_components
 from starmart.plans.collaboration import collaborations_by_genre, title_pairs
 from starmart.plans.participation import most_active, participations_with_genres
@@ -26,7 +29,7 @@ def sent_to_all(df) -> set[str]:
 def steps(monkeypatch) -> list[set[str]]:
     """What ``sent_to_all`` finds in each table that a loop writes."""
     seen = []
-    for module in (graph,):
+    for module in (community_steps, graph):
         def watched(df, *name, write=module.stored):
             seen.append(sent_to_all(df))
             return write(df, *name)
@@ -34,6 +37,14 @@ def steps(monkeypatch) -> list[set[str]]:
     return seen
 
 
+def test_communities_deal_out_their_joins(spark, steps):
+    pairs = [(a, b, 2) for team in ("abcd", "efgh") for a, b in itertools.combinations(team, 2)] + [("d", "e", 1)]
+    found = communities(spark.createDataFrame(pairs, "a string, b string, weight long"))
+    assert not sent_to_all(found)
+    assert {r.node: r.community for r in found.collect()} == {**dict.fromkeys("abcd", "a"), **dict.fromkeys("efgh", "e")}
+    assert len(steps) > 10 and not set().union(*steps)
+
+
 def test_components_deal_out_their_joins(spark, steps):
     members = spark.createDataFrame([("a", "1"), ("b", "1"), ("b", "2"), ("c", "2"), ("d", "3")], "p string, t string")
     found = connected_components(members, "p", "t")
